@@ -1,0 +1,29 @@
+"""Joins whose broadcast side is size-checked.
+
+A broadcast is only safe for a side with a known bound. These helpers count
+the small side first and hint a broadcast only under ``max_rows``; beyond it
+the join stays a shuffle join (sort-merge, split by adaptive execution when
+a key is skewed).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    Counting runs the side's plan once; call it on small, cheap sides
+    (lookup tables, change batches), not on the large side.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return big.join(broadcast_if_small(small, max_rows), on, how)
