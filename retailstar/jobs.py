@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar import catalog
-from retailstar.plans import reports
+from retailstar.plans import analytics, quality, reports
 from retailstar.plans.star import build_dim_customers, build_dim_products, build_fact_sales, build_star, RAW_ORDER
-from retailstar.sources.raw import read_and_load
+from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
+from retailstar.sources.feeds import read_feed
+from retailstar.sources.raw import read_and_load, read_source
 
 SNAPSHOT_AS_OF = dt.date(2026, 7, 1)
 SNAPSHOT_NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -139,3 +141,148 @@ def run_full_build(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSH
 
 def full_star_build(spark, source_dir):
     return run_full_build(spark, source_dir)
+
+
+# --- analytics -----------------------------------------------------------------
+
+
+def _star(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
+    return build_star(spark, source_dir, as_of, now)
+
+
+def order_summary(spark, source_dir):
+    return analytics.order_summary(_star(spark, source_dir).fact_sales)
+
+
+def daily_sales_summary(spark, source_dir):
+    return analytics.daily_sales_summary(_star(spark, source_dir).fact_sales)
+
+
+def weekday_sales_profile(spark, source_dir):
+    return analytics.weekday_sales_profile(_star(spark, source_dir).fact_sales)
+
+
+def order_size_mix(spark, source_dir):
+    return analytics.order_size_mix(_star(spark, source_dir).fact_sales)
+
+
+def return_cancellation_rate(spark, source_dir, now=SNAPSHOT_NOW):
+    return analytics.return_cancellation_rate(_load(spark, source_dir, "orders", now))
+
+
+def yoy_monthly_growth(spark, source_dir):
+    return analytics.yoy_monthly_growth(_star(spark, source_dir).fact_sales)
+
+
+def customer_lifetime_value(spark, source_dir):
+    star = _star(spark, source_dir)
+    return analytics.customer_lifetime_value(star.fact_sales, star.dim_customers)
+
+
+def customer_360(spark, source_dir):
+    star = _star(spark, source_dir)
+    return analytics.customer_360(star.dim_customers, star.fact_sales, star.raw["orders"], star.raw["payments"],
+                                  star.raw["reviews"])
+
+
+def rfm_scores(spark, source_dir, as_of=SNAPSHOT_AS_OF):
+    return analytics.rfm_scores(_star(spark, source_dir, as_of).fact_sales, as_of)
+
+
+def cohort_retention(spark, source_dir):
+    return analytics.cohort_retention(_star(spark, source_dir).fact_sales)
+
+
+def new_vs_returning_sales(spark, source_dir):
+    return analytics.new_vs_returning_sales(_star(spark, source_dir).fact_sales)
+
+
+def sales_by_geography(spark, source_dir):
+    star = _star(spark, source_dir)
+    return analytics.sales_by_geography(star.fact_sales, star.dim_customers)
+
+
+def sales_by_customer_profile(spark, source_dir):
+    star = _star(spark, source_dir)
+    return analytics.sales_by_customer_profile(star.fact_sales, star.dim_customers)
+
+
+def approx_monthly_active_customers(spark, source_dir):
+    return analytics.approx_monthly_active_customers(_star(spark, source_dir).fact_sales)
+
+
+def approx_order_value_quantiles(spark, source_dir):
+    return analytics.approx_order_value_quantiles(_star(spark, source_dir).fact_sales)
+
+
+def category_monthly_sales(spark, source_dir):
+    star = _star(spark, source_dir)
+    return analytics.category_monthly_sales(star.fact_sales, star.dim_products)
+
+
+def top_products_by_month(spark, source_dir, k: int = 10):
+    return analytics.top_products_by_month(_star(spark, source_dir).fact_sales, k)
+
+
+def price_segment_performance(spark, source_dir):
+    star = _star(spark, source_dir)
+    return analytics.price_segment_performance(star.fact_sales, star.dim_products)
+
+
+def loss_making_products(spark, source_dir):
+    return analytics.loss_making_products(_star(spark, source_dir).fact_sales)
+
+
+def stock_cover(spark, source_dir, as_of=SNAPSHOT_AS_OF):
+    star = _star(spark, source_dir, as_of)
+    return analytics.stock_cover(star.dim_products, star.fact_sales, as_of)
+
+
+def heavy_hitter_products(spark, source_dir):
+    return analytics.heavy_hitter_products(_star(spark, source_dir).fact_sales)
+
+
+def order_payment_status(spark, source_dir, now=SNAPSHOT_NOW):
+    return analytics.order_payment_status(_load(spark, source_dir, "orders", now),
+                                          _load(spark, source_dir, "payments", now))
+
+
+def payment_method_mix(spark, source_dir, now=SNAPSHOT_NOW):
+    return analytics.payment_method_mix(_load(spark, source_dir, "payments", now))
+
+
+def product_rating_summary(spark, source_dir, now=SNAPSHOT_NOW):
+    return analytics.product_rating_summary(_load(spark, source_dir, "reviews", now),
+                                            dim_products(spark, source_dir, now))
+
+
+def repeated_reviews(spark, source_dir, now=SNAPSHOT_NOW):
+    return analytics.repeated_reviews(_load(spark, source_dir, "reviews", now))
+
+
+def shared_contact_customers(spark, source_dir, now=SNAPSHOT_NOW):
+    return analytics.shared_contact_customers(_load(spark, source_dir, "customers", now))
+
+
+# --- quality -------------------------------------------------------------------
+
+def _stored(spark, source_dir):
+    """The seven raw tables exactly as delivered."""
+    return {t: read_source(spark, f"{source_dir.rstrip('/')}/{n}.parquet") for t, n in SOURCE_NAMES.items()}
+
+
+def duplicate_key_report(spark, source_dir):
+    return quality.duplicate_key_report(_stored(spark, source_dir))
+
+
+def orphan_reference_report(spark, source_dir):
+    return quality.orphan_reference_report(_stored(spark, source_dir))
+
+
+def invalid_value_report(spark, source_dir):
+    return quality.invalid_value_report(_stored(spark, source_dir))
+
+
+def table_freshness(spark, source_dir):
+    feeds = {t: read_feed(spark, source_dir, t) for t in FEED_NAMES}
+    return quality.table_freshness(_stored(spark, source_dir), feeds)

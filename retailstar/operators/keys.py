@@ -23,15 +23,17 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def dense_keys(df: DataFrame, order_by: list[str], key_col: str, start: int | Column = 0,
+def dense_keys(df: DataFrame, order_by: list[str | Column], key_col: str, start: int | Column = 0,
                num_partitions: int | None = None) -> DataFrame:
     """Add ``key_col`` numbering rows start+1 … start+N in ``order_by`` order.
 
-    NULLs sort first. With duplicate ordering values the keys are still dense
-    and distinct; which tied row gets which key is then unspecified.
+    Column names sort ascending with NULLs first; pass sort expressions such
+    as ``F.col('x').desc_nulls_first()`` for other orders. With duplicate
+    ordering values the keys are still dense and distinct; which tied row
+    gets which key is then unspecified.
     """
     n = _partitions(df, num_partitions)
-    order = [F.col(c).asc_nulls_first() for c in order_by]
+    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
     tagged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_rid", F.monotonically_increasing_id())
