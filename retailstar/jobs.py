@@ -9,16 +9,20 @@ so that reruns are reproducible; pass ``as_of`` / ``now`` for other loads.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailstar import catalog
-from retailstar.plans import analytics, quality, reports
+from retailstar.operators.changes import apply_changes, capture_changes, net_changes
+from retailstar.plans import analytics, quality, refresh, reports
 from retailstar.plans.star import build_dim_customers, build_dim_products, build_fact_sales, build_star, RAW_ORDER
 from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
-from retailstar.sources.feeds import read_feed
+from retailstar.session import checkpoint_dir
+from retailstar.sources.feeds import feed_path, read_feed
+from retailstar.streaming import jobs as streaming_jobs
 from retailstar.sources.raw import read_and_load, read_source
 
 SNAPSHOT_AS_OF = dt.date(2026, 7, 1)
@@ -286,3 +290,120 @@ def invalid_value_report(spark, source_dir):
 def table_freshness(spark, source_dir):
     feeds = {t: read_feed(spark, source_dir, t) for t in FEED_NAMES}
     return quality.table_freshness(_stored(spark, source_dir), feeds)
+
+
+# --- change feeds --------------------------------------------------------------
+
+def _apply(spark, source_dir, table, now=SNAPSHOT_NOW):
+    return apply_changes(_load(spark, source_dir, table, now), read_feed(spark, source_dir, table), table)[0]
+
+
+def apply_category_changes(spark, source_dir):
+    """The raw category table after every change in its feed."""
+    return _apply(spark, source_dir, "category")
+
+
+def apply_customer_changes(spark, source_dir):
+    return _apply(spark, source_dir, "customers")
+
+
+def apply_product_changes(spark, source_dir):
+    return _apply(spark, source_dir, "products")
+
+
+def apply_order_changes(spark, source_dir):
+    return _apply(spark, source_dir, "orders")
+
+
+def apply_order_item_changes(spark, source_dir):
+    return _apply(spark, source_dir, "order_items")
+
+
+def net_order_item_changes(spark, source_dir):
+    """Each order line's whole feed history collapsed to its net effect."""
+    return net_changes(read_feed(spark, source_dir, "order_items"), "order_items")
+
+
+def capture_product_changes(spark, source_dir, now=SNAPSHOT_NOW):
+    """Change rows turning the loaded products into the products after their feed."""
+    before = _load(spark, source_dir, "products", now)
+    return capture_changes(before, _apply(spark, source_dir, "products", now), "products")
+
+
+def refreshed_dim_customers(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
+    dim = build_dim_customers(_load(spark, source_dir, "customers", now), as_of)
+    return refresh.refresh_dim_customers(dim, read_feed(spark, source_dir, "customers"), as_of)
+
+
+def refreshed_dim_products(spark, source_dir, now=SNAPSHOT_NOW):
+    products, categories = _load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now)
+    dim = build_dim_products(products, categories, now)
+    return refresh.refresh_dim_products(dim, products, read_feed(spark, source_dir, "products"), categories,
+                                        read_feed(spark, source_dir, "category"), now)
+
+
+def refreshed_category_names(spark, source_dir, now=SNAPSHOT_NOW):
+    products, categories = _load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now)
+    dim = build_dim_products(products, categories, now)
+    return refresh.refresh_category_names(dim, categories, read_feed(spark, source_dir, "category"))
+
+
+def refreshed_fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
+    """The fact after all five feeds, refreshed incrementally from the full build."""
+    star = build_star(spark, source_dir, as_of, now)
+    feeds = {t: read_feed(spark, source_dir, t) for t in FEED_NAMES}
+    raw = star.raw
+    final_orders = apply_changes(raw["orders"], feeds["orders"], "orders")[0]
+    final_items = apply_changes(raw["order_items"], feeds["order_items"], "order_items")[0]
+    dim_c = refresh.refresh_dim_customers(star.dim_customers, feeds["customers"], as_of)
+    dim_p = refresh.refresh_dim_products(star.dim_products, raw["products"], feeds["products"], raw["category"],
+                                         feeds["category"], now)
+    return refresh.refresh_fact_sales(star.fact_sales, raw["orders"], raw["order_items"], final_orders, final_items,
+                                      feeds["orders"], feeds["order_items"], star.dim_customers, dim_c,
+                                      star.dim_products, dim_p)
+
+
+def unmatched_sales_lines(spark, source_dir):
+    """Final order lines that cannot enter the fact, with the first missing link."""
+    return refresh.unmatched_sales_lines(*(_apply(spark, source_dir, t) for t in
+                                           ("order_items", "orders", "customers", "products", "category")))
+
+
+# --- streaming -----------------------------------------------------------------
+
+def _run_root(spark, name):
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _feed_paths(source_dir, tables):
+    return {t: feed_path(source_dir, t) for t in tables}
+
+
+def continuous_star_refresh(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW, root=None):
+    """Stream all five feeds into the raw tables, dimensions and fact (one
+    run over everything delivered) and return the refreshed fact."""
+    root = root or _run_root(spark, "continuous_star_refresh")
+    star = build_star(spark, source_dir, as_of, now)
+    streaming_jobs.run_continuous_refresh(spark, star, _feed_paths(source_dir, FEED_NAMES), root, as_of, now,
+                                          trigger={"availableNow": True})
+    return streaming_jobs.current_table(spark, root, "fact_sales")
+
+
+def feed_change_counts(spark, source_dir, root=None):
+    root = root or _run_root(spark, "feed_change_counts")
+    streaming_jobs.log_feeds(spark, _feed_paths(source_dir, FEED_NAMES), root, trigger={"availableNow": True})
+    return streaming_jobs.feed_change_counts(spark, root)
+
+
+def streaming_new_orders_per_day(spark, source_dir, now=SNAPSHOT_NOW, root=None):
+    root = root or _run_root(spark, "new_orders_per_day")
+    streaming_jobs.log_feeds(spark, _feed_paths(source_dir, ["orders"]), root, trigger={"availableNow": True})
+    return streaming_jobs.new_orders_per_day(spark, root, _load(spark, source_dir, "orders", now))
+
+
+def live_daily_sales(spark, source_dir, now=SNAPSHOT_NOW, root=None):
+    root = root or _run_root(spark, "live_daily_sales")
+    streaming_jobs.log_feeds(spark, _feed_paths(source_dir, ["orders", "order_items"]), root,
+                             trigger={"availableNow": True})
+    return streaming_jobs.live_daily_sales(spark, root, _load(spark, source_dir, "orders", now),
+                                           _load(spark, source_dir, "order_items", now))

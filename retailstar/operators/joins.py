@@ -17,11 +17,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    Counting runs the side's plan once; call it on small, cheap sides
-    (lookup tables, change batches), not on the large side.
+    The side is checkpointed first (to the session's checkpoint folder), so
+    counting it and joining it use one computation and later plans start
+    from the written rows. Call it on small sides (lookup tables, change
+    sets), not on the large side.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    side = df.checkpoint(eager=True)
+    n = side.count()
+    return F.broadcast(side) if n <= max_rows else side
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

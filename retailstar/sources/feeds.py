@@ -26,12 +26,23 @@ def read_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return conform_feed(spark.read.parquet(feed_path(source_dir, table)), table)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_feed_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a feed folder (or file pattern) with its declared schema.
 
-    The stream's checkpoint remembers which files were consumed, so each
-    delivered file is read once across restarts.
+    A file stream watches a folder; a feed delivered as one file is read
+    through a pattern matching that file. The stream's checkpoint remembers
+    which files were consumed, so each delivered file is read once across
+    restarts.
     """
+    if _is_file(spark, path):
+        path = f"{path}*"
     reader = spark.readStream.schema(feed_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
