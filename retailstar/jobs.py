@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from retailstar import catalog
 from retailstar.operators.changes import apply_changes, capture_changes, net_changes
-from retailstar.plans import analytics, quality, refresh, reports
+from retailstar.plans import analytics, models, quality, refresh, reports
 from retailstar.plans.star import build_dim_customers, build_dim_products, build_fact_sales, build_star, RAW_ORDER
 from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
 from retailstar.session import checkpoint_dir
@@ -407,3 +407,25 @@ def live_daily_sales(spark, source_dir, now=SNAPSHOT_NOW, root=None):
                              trigger={"availableNow": True})
     return streaming_jobs.live_daily_sales(spark, root, _load(spark, source_dir, "orders", now),
                                            _load(spark, source_dir, "order_items", now))
+
+
+# --- learned analytics ---------------------------------------------------------
+
+def customer_segmentation_kmeans(spark, source_dir, as_of=SNAPSHOT_AS_OF, k: int = 5):
+    """Five behaviour clusters of buying customers (k-means)."""
+    star = _star(spark, source_dir, as_of)
+    clv = analytics.customer_lifetime_value(star.fact_sales, star.dim_customers)
+    return models.customer_segments(clv, as_of, k)
+
+
+def churn_propensity(spark, source_dir, as_of=SNAPSHOT_AS_OF):
+    return models.churn_propensity(_star(spark, source_dir, as_of).fact_sales, as_of)
+
+
+def sales_forecast_next_30_days(spark, source_dir):
+    """Daily net sales for the 30 days after the last sale, with an 80% interval."""
+    return models.forecast_daily(models.daily_series(_star(spark, source_dir).fact_sales), horizon=30)
+
+
+def product_demand_forecast(spark, source_dir):
+    return models.product_demand_forecast(_star(spark, source_dir).fact_sales)

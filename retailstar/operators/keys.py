@@ -14,9 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows (memory, spilling to disk).
+
+    Later uses read the kept rows. If an executor holding some of them is
+    lost, Spark recomputes those partitions from the same lineage (same
+    shuffle partitioner, same sort), so every use still sees the same rows.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -40,7 +54,7 @@ def dense_keys(df: DataFrame, order_by: list[str | Column], key_col: str, start:
                 .withColumn("_part", F.shiftright("_rid", _POS_BITS))
                 .withColumn("_pos", F.col("_rid").bitwiseAND((1 << _POS_BITS) - 1))
                 .drop("_rid"))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # At most one row per range partition, so this window and the broadcast

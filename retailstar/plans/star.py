@@ -20,7 +20,7 @@ from retailstar.functions import rules
 from retailstar.functions.money import to_money
 from retailstar.functions.text import title_case, trim_spaces
 from retailstar.operators.joins import broadcast_if_small
-from retailstar.operators.keys import dense_keys
+from retailstar.operators.keys import dense_keys, materialize
 from retailstar.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 from retailstar.sources.raw import read_and_load
 
@@ -178,17 +178,26 @@ class Star:
     fact_sales: DataFrame
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, now: dt.datetime) -> tuple[dict, dict]:
+STAR_INPUTS = ("category", "customers", "products", "orders", "order_items")
+
+
+def load_raw_tables(spark: SparkSession, source_dir: str, now: dt.datetime,
+                    keep: tuple[str, ...] = ()) -> tuple[dict, dict]:
+    """Accepted rows and quarantine of every raw table; the tables named in
+    ``keep`` are computed once and kept, as later steps read them several
+    times (as they would read the written raw layer)."""
     raw, quarantine = {}, {}
     for name in RAW_ORDER:
         result = read_and_load(spark, source_dir, name, now)
         raw[name], quarantine[name] = result.accepted, result.quarantine
+        if name in keep:
+            raw[name] = materialize(raw[name])
     return raw, quarantine
 
 
 def build_star(spark: SparkSession, source_dir: str, as_of: dt.date, now: dt.datetime) -> Star:
     """Load the delivered tables under ``source_dir`` and build the star."""
-    raw, quarantine = load_raw_tables(spark, source_dir, now)
+    raw, quarantine = load_raw_tables(spark, source_dir, now, keep=STAR_INPUTS)
     dim_c = build_dim_customers(raw["customers"], as_of)
     dim_p = build_dim_products(raw["products"], raw["category"], now)
     fact = build_fact_sales(raw["orders"], raw["order_items"], dim_c, dim_p)
