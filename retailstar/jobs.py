@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from retailstar import catalog
 from retailstar.operators.changes import apply_changes, capture_changes, net_changes
+from retailstar.operators.keys import cut_lineage
 from retailstar.plans import analytics, models, quality, refresh, reports
 from retailstar.plans.star import build_dim_customers, build_dim_products, build_fact_sales, build_star, RAW_ORDER
 from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
@@ -353,11 +354,11 @@ def refreshed_fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_N
     star = build_star(spark, source_dir, as_of, now)
     feeds = {t: read_feed(spark, source_dir, t) for t in FEED_NAMES}
     raw = star.raw
-    final_orders = apply_changes(raw["orders"], feeds["orders"], "orders")[0]
-    final_items = apply_changes(raw["order_items"], feeds["order_items"], "order_items")[0]
-    dim_c = refresh.refresh_dim_customers(star.dim_customers, feeds["customers"], as_of)
-    dim_p = refresh.refresh_dim_products(star.dim_products, raw["products"], feeds["products"], raw["category"],
-                                         feeds["category"], now)
+    final_orders = cut_lineage(apply_changes(raw["orders"], feeds["orders"], "orders")[0])
+    final_items = cut_lineage(apply_changes(raw["order_items"], feeds["order_items"], "order_items")[0])
+    dim_c = cut_lineage(refresh.refresh_dim_customers(star.dim_customers, feeds["customers"], as_of))
+    dim_p = cut_lineage(refresh.refresh_dim_products(star.dim_products, raw["products"], feeds["products"],
+                                                     raw["category"], feeds["category"], now))
     return refresh.refresh_fact_sales(star.fact_sales, raw["orders"], raw["order_items"], final_orders, final_items,
                                       feeds["orders"], feeds["order_items"], star.dim_customers, dim_c,
                                       star.dim_products, dim_p)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.operators.keys import materialize
+from retailstar.operators.keys import cut_lineage
 
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -24,7 +24,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     from the written rows. Call it on small sides (lookup tables, change
     sets), not on the large side.
     """
-    side = materialize(df)
+    side = cut_lineage(df)
     n = side.count()
     return F.broadcast(side) if n <= max_rows else side
 

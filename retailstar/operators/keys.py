@@ -31,6 +31,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the session's checkpoint folder (eagerly) and
+    continue from the written rows, so later plans stay small and a lost
+    executor never forces a recomputation of what came before."""
+    return df.checkpoint(eager=True)
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
