@@ -23,9 +23,12 @@ def valid_image(table: str, row: dict) -> bool:
     return True
 
 
-def apply_feed(table: str, base: list[dict], feed: list[dict]) -> dict:
-    """Final rows by id after applying the feed sequentially."""
+def apply_feed(table: str, base: list[dict], feed: list[dict], written: set | None = None) -> dict:
+    """Final rows by id after applying the feed sequentially. ``written``
+    collects the ids whose row a change added or replaced (and that a later
+    delete did not remove)."""
     cols = RAW_TABLES[table].column_names
+    written = set() if written is None else written
     state = {r["id"]: {c: r[c] for c in cols} for r in base}
     seen = {}
     for r in feed:
@@ -41,10 +44,14 @@ def apply_feed(table: str, base: list[dict], feed: list[dict]) -> dict:
             continue
         if ins and (upd or dels):
             state[rid] = {c: ins[0][c] for c in cols}
+            written.add(rid)
         elif ins:
-            state.setdefault(rid, {c: ins[0][c] for c in cols})
+            if rid not in state:
+                state[rid] = {c: ins[0][c] for c in cols}
+                written.add(rid)
         elif dels and not upd:
             state.pop(rid, None)
+            written.discard(rid)
     return state
 
 

@@ -1,0 +1,106 @@
+"""Refreshing the star from change feeds, checked against rebuilds from the
+final raw tables and a change-at-a-time fold."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from retailstar import jobs
+from retailstar.plans import refresh
+from retailstar.plans.star import build_dim_customers, build_dim_products, product_attributes, sales_lines
+from retailstar.schemas import DIM_PRODUCTS_COLUMNS
+from retailstar.sources.feeds import read_feed
+from tests.brute import apply_feed
+from tests.compare import assert_same_rows, rows_of_spark
+from tests.conftest import data_dir
+
+NOW = jobs.SNAPSHOT_NOW
+AS_OF = jobs.SNAPSHOT_AS_OF
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_dim_customers(spark, scale):
+    src = data_dir(scale)
+    raw = jobs._load(spark, src, "customers", NOW)
+    start = build_dim_customers(raw, AS_OF)
+    got = refresh.refresh_dim_customers(start, read_feed(spark, src, "customers"), AS_OF)
+    final = jobs.apply_customer_changes(spark, src)
+    expected = build_dim_customers(final, AS_OF)
+    cols = [c for c in expected.columns if c != "customer_key"]
+    assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expected, cols))
+    old = {r[0]: r[1] for r in start.select("customer_id", "customer_key").collect()}
+    top = max(old.values())
+    keys = got.select("customer_id", "customer_key").collect()
+    assert len({r[1] for r in keys}) == len(keys)
+    for cid, key in keys:
+        assert key == old[cid] if cid in old else key > top
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_dim_products(spark, scale):
+    src = data_dir(scale)
+    products, categories = jobs._load(spark, src, "products", NOW), jobs._load(spark, src, "category", NOW)
+    start = build_dim_products(products, categories, NOW)
+    feed_p, feed_c = read_feed(spark, src, "products"), read_feed(spark, src, "category")
+    got = refresh.refresh_dim_products(start, products, feed_p, categories, feed_c, NOW)
+    written: set = set()
+    final = apply_feed("products", [r.asDict() for r in products.collect()], [r.asDict() for r in feed_p.collect()],
+                       written)
+    start_ids = {r[0] for r in start.select("product_id").collect()}
+    want_ids = {i for i in final if i in start_ids or i in written}
+    final_df = jobs.apply_product_changes(spark, src).where(F.col("id").isin(list(want_ids)))
+    names = refresh.final_categories(categories, feed_c)
+    expected = product_attributes(final_df, names, NOW, how="left")
+    cols = [c for c in DIM_PRODUCTS_COLUMNS if c not in ("product_key", "dim_products_updated")]
+    assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expected, cols))
+    old = {r[0]: r[1] for r in start.select("product_id", "product_key").collect()}
+    keys = got.select("product_id", "product_key").collect()
+    assert len({r[1] for r in keys}) == len(keys)
+    for pid, key in keys:
+        assert key == old[pid] if pid in old else key > max(old.values())
+
+
+def test_refresh_category_names_keeps_rows(spark, sf01_dir):
+    products, categories = jobs._load(spark, sf01_dir, "products", NOW), jobs._load(spark, sf01_dir, "category", NOW)
+    start = build_dim_products(products, categories, NOW)
+    got = refresh.refresh_category_names(start, categories, read_feed(spark, sf01_dir, "category"))
+    assert got.count() == start.count()
+    same = [c for c in DIM_PRODUCTS_COLUMNS if c != "category_name"]
+    assert_same_rows(rows_of_spark(got, same), rows_of_spark(start, same))
+    names = {r[0]: r[1] for r in refresh.final_categories(categories, read_feed(spark, sf01_dir, "category")).collect()}
+    for pid, cat, name in got.select("product_id", "category_id", "category_name").collect():
+        assert name == names.get(cat)
+
+
+FIXED = ["order_id", "order_items_id", "order_date", "order_status", "product_id", "quantity", "unit_price",
+         "discounts", "discounts_flag", "gross_amount", "net_amount", "order_size"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_fact_sales(spark, scale):
+    src = data_dir(scale)
+    star = jobs._star(spark, src)
+    got = jobs.refreshed_fact_sales(spark, src)
+    feeds = {t: read_feed(spark, src, t) for t in ("customers", "products", "category")}
+    dim_c = refresh.refresh_dim_customers(star.dim_customers, feeds["customers"], AS_OF)
+    dim_p = refresh.refresh_dim_products(star.dim_products, star.raw["products"], feeds["products"],
+                                         star.raw["category"], feeds["category"], NOW)
+    expected = sales_lines(jobs.apply_order_changes(spark, src), jobs.apply_order_item_changes(spark, src), dim_c, dim_p)
+    gone_c = star.dim_customers.select("customer_key").subtract(dim_c.select("customer_key"))
+    gone_p = star.dim_products.select("product_id").subtract(dim_p.select("product_id"))
+    optional = {(r[0], r[1]) for r in got.join(gone_c, "customer_key", "left_semi")
+                .unionByName(got.join(gone_p, "product_id", "left_semi").select(*got.columns))
+                .select("order_id", "order_items_id").collect()}
+    g = {(r[0], r[1]): r for r in rows_of_spark(got, FIXED)}
+    e = {(r[0], r[1]): r for r in rows_of_spark(expected, FIXED)}
+    assert set(g) - set(e) <= optional
+    assert set(e) <= set(g)
+    for k in e:
+        assert g[k] == e[k], k
+    old = {(r[0], r[1]): r[2] for r in star.fact_sales.select("order_id", "order_items_id", "sales_key").collect()}
+    top = max(old.values())
+    keys = got.select("order_id", "order_items_id", "sales_key").collect()
+    assert len({r[2] for r in keys}) == len(keys)
+    for o, i, k in keys:
+        assert k == old[(o, i)] if (o, i) in old else k > top
