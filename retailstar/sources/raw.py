@@ -59,16 +59,18 @@ def conform(df: DataFrame, table: RawTable, keep: list[str] | None = None) -> Da
     return df.select(*cols, *extra, out_of_range.alias("_out_of_range"))
 
 
-def rule_violations(table: RawTable) -> Column:
+def rule_violations(table: RawTable, out_of_range: Column | None = None) -> Column:
     """Array of broken declared rules of one conformed row, as 'rule:column'.
 
-    Expects the ``_out_of_range`` column made by :func:`conform`.
+    ``out_of_range`` lists money columns whose value did not fit (default:
+    the ``_out_of_range`` array made by :func:`conform`).
     """
     checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in table.not_null]
     checks += [F.when(F.char_length(F.col(c)) > n, F.lit(f"too_long:{c}"))
                for c, n in table.max_length.items()]
     base = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    ranges = F.transform(F.col("_out_of_range"), lambda c: F.concat(F.lit("out_of_range:"), c))
+    cols = F.col("_out_of_range") if out_of_range is None else out_of_range
+    ranges = F.transform(cols, lambda c: F.concat(F.lit("out_of_range:"), c))
     return F.concat(base, ranges)
 
 
@@ -87,21 +89,23 @@ def load_raw(df: DataFrame, table: RawTable | str, now: dt.datetime | Column) ->
     then every row with that id is rejected. Exact copies are kept once.
     Accepted values stay exactly as delivered, except that NULL audit times
     become ``now``.
+
+    Plan: one hash aggregation over plain columns drops copies (partial
+    aggregation collapses them before the shuffle), then one window per id
+    counts the distinct rows. Rows without an id are spread over the window
+    by a hash of the row, so they never form one huge partition.
     """
     table = RAW_TABLES[table] if isinstance(table, str) else table
     names = table.column_names
-    conformed = conform(df, table)
-    checked = conformed.withColumn("_reasons", rule_violations(table)).drop("_out_of_range")
-    distinct_rows = checked.dropDuplicates(names)
-
-    with_id = distinct_rows.where(F.col("id").isNotNull())
-    per_id = Window.partitionBy("id")
-    with_id = with_id.withColumn(
-        "_reasons",
-        F.when(F.count(F.lit(1)).over(per_id) > 1,
-               F.array_union(F.col("_reasons"), F.array(F.lit("duplicate_id:id"))))
-         .otherwise(F.col("_reasons")))
-    all_rows = with_id.unionByName(distinct_rows.where(F.col("id").isNull()))
+    conformed = conform(df, table).withColumn("_out_of_range", F.array_join("_out_of_range", ","))
+    distinct_rows = conformed.dropDuplicates(names + ["_out_of_range"])
+    id_key = F.when(F.col("id").isNull(), F.xxhash64(*[F.col(c) for c in names])).otherwise(F.col("id"))
+    per_id = Window.partitionBy(F.col("id").isNull(), id_key)
+    shared = F.col("id").isNotNull() & (F.count(F.lit(1)).over(per_id) > 1)
+    ranges = F.filter(F.split("_out_of_range", ","), lambda x: x != "")
+    reasons = F.concat(rule_violations(table, ranges), F.when(shared, F.array(F.lit("duplicate_id:id")))
+                       .otherwise(F.array().cast("array<string>")))
+    all_rows = distinct_rows.withColumn("_reasons", reasons)
 
     accepted = fill_audit(all_rows.where(F.size("_reasons") == 0).select(*names), now)
     quarantine = (all_rows.where(F.size("_reasons") > 0)
