@@ -113,11 +113,12 @@ def refresh_fact_sales(fact: DataFrame, orders: DataFrame, items: DataFrame, fin
                        dim_p_after: DataFrame) -> DataFrame:
     """Merge order and order-line changes into the fact.
 
-    Affected lines: items with a change, lines of orders with a change, and
+    Affected lines: items with a change, lines of orders with a change,
     lines whose customer or product is new in the refreshed dimensions (lines
-    that were waiting for them). They are removed and rebuilt from the final
-    tables; those that still join keep their sales_key, new ones get keys
-    above the largest issued key.
+    that were waiting for them) and lines whose customer or product left
+    them. They are removed and rebuilt from the final tables; those that
+    still join keep their sales_key, new ones get keys above the largest
+    issued key. The fact thus never depends on how changes were batched.
     """
     item_ids = _touched(feed_items, "order_items").select("id")
     order_ids = _touched(feed_orders, "orders").select(F.col("id").alias("order_id"))
@@ -135,8 +136,14 @@ def refresh_fact_sales(fact: DataFrame, orders: DataFrame, items: DataFrame, fin
              .dropDuplicates(["id"]))
     rebuilt = sales_lines(final_orders, lines, dim_c_after, dim_p_after)
 
+    gone_customers = broadcast_if_small(dim_c_before.select("customer_key").join(
+        dim_c_after.select("customer_key"), "customer_key", "left_anti"))
+    gone_products = broadcast_if_small(dim_p_before.select("product_id").join(
+        dim_p_after.select("product_id"), "product_id", "left_anti"))
     stale = (fact.join(affected_items.withColumnRenamed("id", "order_items_id"), "order_items_id", "left_semi")
              .unionByName(fact.join(affected_orders, "order_id", "left_semi"))
+             .unionByName(fact.join(gone_customers, "customer_key", "left_semi"))
+             .unionByName(fact.join(gone_products, "product_id", "left_semi"))
              .select("order_id", "order_items_id", "sales_key").distinct())
     old_keys = stale.unionByName(fact.join(rebuilt.select("order_id", "order_items_id"),
                                            ["order_id", "order_items_id"], "left_semi")
