@@ -125,9 +125,10 @@ def run_full_build(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSH
     catalog.create_layers(spark)
     counts: list[tuple[str, int]] = []
     for table in RAW_ORDER:
-        result = read_and_load(spark, source_dir, table, now)
+        result = read_and_load(spark, source_dir, table, now, keep=True)
         written = catalog.replace_table(result.accepted, f"raw.{table}")
         catalog.replace_table(result.quarantine, f"raw.{table}_quarantine")
+        result.release()
         counts.append((f"raw.{table}", written.count()))
     dim_c = catalog.replace_table(build_dim_customers(spark.table("raw.customers"), as_of), "analytics.dim_customers")
     dim_p = catalog.replace_table(build_dim_products(spark.table("raw.products"), spark.table("raw.category"), now),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,12 @@ class LoadResult:
 
     accepted: DataFrame
     quarantine: DataFrame
+    checked: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the kept checked rows once both outputs are written."""
+        if self.checked is not None:
+            self.checked.unpersist()
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +88,7 @@ def fill_audit(df: DataFrame, now: dt.datetime | Column) -> DataFrame:
               .withColumn("updated_at", F.coalesce("updated_at", now_col)))
 
 
-def load_raw(df: DataFrame, table: RawTable | str, now: dt.datetime | Column) -> LoadResult:
+def load_raw(df: DataFrame, table: RawTable | str, now: dt.datetime | Column, keep: bool = False) -> LoadResult:
     """Validate delivered rows of one raw table.
 
     A row is rejected when a declared rule breaks (NOT NULL, length in
@@ -106,15 +113,19 @@ def load_raw(df: DataFrame, table: RawTable | str, now: dt.datetime | Column) ->
     reasons = F.concat(rule_violations(table, ranges), F.when(shared, F.array(F.lit("duplicate_id:id")))
                        .otherwise(F.array().cast("array<string>")))
     all_rows = distinct_rows.withColumn("_reasons", reasons)
+    if keep:
+        # Both outputs are written: check the rows once and keep them for both.
+        all_rows = all_rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     accepted = fill_audit(all_rows.where(F.size("_reasons") == 0).select(*names), now)
     quarantine = (all_rows.where(F.size("_reasons") > 0)
                   .select(*names, F.col("_reasons").alias("reasons"),
                           F.array_join("_reasons", ",").alias("reason")))
-    return LoadResult(accepted, quarantine)
+    return LoadResult(accepted, quarantine, all_rows if keep else None)
 
 
-def read_and_load(spark: SparkSession, source_dir: str, table: str, now: dt.datetime | Column) -> LoadResult:
+def read_and_load(spark: SparkSession, source_dir: str, table: str, now: dt.datetime | Column,
+                  keep: bool = False) -> LoadResult:
     """Read ``<source_dir>/<delivered name>.parquet`` and load it."""
     path = f"{source_dir.rstrip('/')}/{SOURCE_NAMES[table]}.parquet"
-    return load_raw(read_source(spark, path), table, now)
+    return load_raw(read_source(spark, path), table, now, keep)
