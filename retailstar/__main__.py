@@ -13,7 +13,7 @@ import datetime as dt
 from retailstar import jobs
 from retailstar.plans.star import build_star
 from retailstar.schemas import FEED_NAMES
-from retailstar.session import build_session, ensure_checkpoint_dir
+from retailstar.session import build_session
 from retailstar.streaming import jobs as streaming_jobs
 
 
@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     b = sub.add_parser("build")
     b.add_argument("--input", required=True)
-    b.add_argument("--as-of", type=dt.date.fromisoformat, default=jobs.SNAPSHOT_AS_OF)
+    b.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     r = sub.add_parser("report")
     r.add_argument("name")
     r.add_argument("--input", required=True)
@@ -32,12 +32,11 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--input", required=True)
     f.add_argument("--feeds", required=True, help="folder with one sub-folder per feed (feed_orders, ...)")
     f.add_argument("--state", required=True, help="shared folder for the change log, checkpoint and versions")
-    f.add_argument("--as-of", type=dt.date.fromisoformat, default=jobs.SNAPSHOT_AS_OF)
+    f.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     f.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
-    ensure_checkpoint_dir(spark)
+    spark = build_session(args.master)
     if args.command == "build":
         jobs.run_full_build(spark, args.input, args.as_of).show(truncate=False)
     elif args.command == "report":

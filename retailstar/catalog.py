@@ -7,6 +7,8 @@ table files live.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("raw", "analytics", "reports")
@@ -17,22 +19,31 @@ def create_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Materialise ``df`` as table ``name`` (Parquet), replacing any old one,
-    and return the table as written."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
-
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace table ``name`` by the rows of ``df`` and return it as written.
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a report without materialising it (a session view)."""
-    df.createOrReplaceTempView(name.replace(".", "_"))
-    return df.sparkSession.table(name.replace(".", "_"))
+    The rows go to a new folder first and the table then points there, so a
+    table can be replaced by a merge with itself, and a job that fails leaves
+    the old rows in place. Folders of earlier versions stay until the
+    warehouse's own clean-up.
+    """
+    spark = df.sparkSession
+    layer, table = name.split(".")
+    create_layers(spark, (layer,))
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/versions/{layer}/{table}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Full scan of a table or view by name."""
-    return spark.table(name.replace(".", "_") if name.startswith("reports.") else name)
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a report as view ``name``, for every session of the catalog.
+
+    The rows are stored beside it in ``<name>_rows``; publishing again
+    replaces them.
+    """
+    spark = df.sparkSession
+    replace_table(df, f"{name}_rows")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_rows")
+    return spark.table(name)

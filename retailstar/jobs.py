@@ -9,7 +9,6 @@ so that reruns are reproducible; pass ``as_of`` / ``now`` for other loads.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from retailstar.operators.keys import cut_lineage
 from retailstar.plans import analytics, models, quality, refresh, reports
 from retailstar.plans.star import build_dim_customers, build_dim_products, build_fact_sales, build_star, RAW_ORDER
 from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
-from retailstar.session import checkpoint_dir
+from retailstar.scratch import new_folder
 from retailstar.sources.feeds import feed_path, read_feed
 from retailstar.streaming import jobs as streaming_jobs
 from retailstar.sources.raw import read_and_load, read_source
@@ -30,72 +29,86 @@ SNAPSHOT_AS_OF = dt.date(2026, 7, 1)
 SNAPSHOT_NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
+def _load_table(spark: SparkSession, source_dir: str, table: str, now: dt.datetime) -> DataFrame:
+    """Replace a raw table and its quarantine by a delivery; returns the table."""
+    result = read_and_load(spark, source_dir, table, now, keep=True)
+    catalog.replace_table(result.quarantine, f"raw.{table}_quarantine")
+    stored = catalog.replace_table(result.accepted, f"raw.{table}")
+    result.release()
+    return stored
+
+
 def _load(spark: SparkSession, source_dir: str, table: str, now: dt.datetime) -> DataFrame:
     return read_and_load(spark, source_dir, table, now).accepted
 
 
 def load_raw_categories(spark, source_dir, now=SNAPSHOT_NOW):
     """Accepted rows of the raw category table."""
-    return _load(spark, source_dir, "category", now)
+    return _load_table(spark, source_dir, "category", now)
 
 
 def load_raw_customers(spark, source_dir, now=SNAPSHOT_NOW):
-    return _load(spark, source_dir, "customers", now)
+    return _load_table(spark, source_dir, "customers", now)
 
 
 def load_raw_products(spark, source_dir, now=SNAPSHOT_NOW):
-    return _load(spark, source_dir, "products", now)
+    return _load_table(spark, source_dir, "products", now)
 
 
 def load_raw_orders(spark, source_dir, now=SNAPSHOT_NOW):
-    return _load(spark, source_dir, "orders", now)
+    return _load_table(spark, source_dir, "orders", now)
 
 
 def load_raw_order_items(spark, source_dir, now=SNAPSHOT_NOW):
-    return _load(spark, source_dir, "order_items", now)
+    return _load_table(spark, source_dir, "order_items", now)
 
 
 def load_raw_payments(spark, source_dir, now=SNAPSHOT_NOW):
-    return _load(spark, source_dir, "payments", now)
+    return _load_table(spark, source_dir, "payments", now)
 
 
 def load_raw_reviews(spark, source_dir, now=SNAPSHOT_NOW):
-    return _load(spark, source_dir, "reviews", now)
+    return _load_table(spark, source_dir, "reviews", now)
 
 
 def dim_customers(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
     """The customer dimension built from the delivered customers."""
-    return build_dim_customers(_load(spark, source_dir, "customers", now), as_of)
+    return catalog.replace_table(build_dim_customers(_load(spark, source_dir, "customers", now), as_of), "analytics.dim_customers")
 
 
 def dim_products(spark, source_dir, now=SNAPSHOT_NOW):
-    return build_dim_products(_load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now), now)
+    dim = build_dim_products(_load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now), now)
+    return catalog.replace_table(dim, "analytics.dim_products")
 
 
 def fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    return build_star(spark, source_dir, as_of, now).fact_sales
+    return catalog.replace_table(build_star(spark, source_dir, as_of, now).fact_sales, "analytics.fact_sales")
+
+
+def _report(spark, source_dir, view, as_of, now):
+    """Build one report from a delivery and publish it."""
+    star = _star(spark, source_dir, as_of, now)
+    return catalog.publish_view(REPORT_VIEWS[view](star.fact_sales, star.dim_customers, star.dim_products, as_of), f"reports.{view}")
 
 
 def sales_forecast(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    return reports.sales_forecast_report(fact_sales(spark, source_dir, as_of, now))
+    return _report(spark, source_dir, "sales_forecast_view", as_of, now)
 
 
 def churned_customers(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    star = build_star(spark, source_dir, as_of, now)
-    return reports.churned_customers_report(star.fact_sales, star.dim_customers, as_of)
+    return _report(spark, source_dir, "churned_customers_view", as_of, now)
 
 
 def product_demand(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    star = build_star(spark, source_dir, as_of, now)
-    return reports.product_demand_report(star.fact_sales, star.dim_products)
+    return _report(spark, source_dir, "product_demand_view", as_of, now)
 
 
 def discount_impact(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    return reports.discount_impact_report(fact_sales(spark, source_dir, as_of, now))
+    return _report(spark, source_dir, "discount_flag_view", as_of, now)
 
 
 def mom_growth(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    return reports.mom_growth_report(fact_sales(spark, source_dir, as_of, now))
+    return _report(spark, source_dir, "mom_growth_view", as_of, now)
 
 
 def mom_growth_preview(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW, n: int = 5):
@@ -153,7 +166,8 @@ def full_star_build(spark, source_dir):
 
 
 def _star(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    return build_star(spark, source_dir, as_of, now)
+    """The star for a report, which needs no line numbers."""
+    return build_star(spark, source_dir, as_of, now, numbered=False)
 
 
 def order_summary(spark, source_dir):
@@ -300,25 +314,32 @@ def _apply(spark, source_dir, table, now=SNAPSHOT_NOW):
     return apply_changes(_load(spark, source_dir, table, now), read_feed(spark, source_dir, table), table)[0]
 
 
+def _merge_changes(spark, source_dir, table, now=SNAPSHOT_NOW):
+    """Merge a feed into the stored raw table; changes that break a rule go to a quarantine."""
+    merged, rejected = apply_changes(_load(spark, source_dir, table, now), read_feed(spark, source_dir, table), table)
+    catalog.replace_table(rejected, f"raw.{table}_rejected_changes")
+    return catalog.replace_table(merged, f"raw.{table}")
+
+
 def apply_category_changes(spark, source_dir):
     """The raw category table after every change in its feed."""
-    return _apply(spark, source_dir, "category")
+    return _merge_changes(spark, source_dir, "category")
 
 
 def apply_customer_changes(spark, source_dir):
-    return _apply(spark, source_dir, "customers")
+    return _merge_changes(spark, source_dir, "customers")
 
 
 def apply_product_changes(spark, source_dir):
-    return _apply(spark, source_dir, "products")
+    return _merge_changes(spark, source_dir, "products")
 
 
 def apply_order_changes(spark, source_dir):
-    return _apply(spark, source_dir, "orders")
+    return _merge_changes(spark, source_dir, "orders")
 
 
 def apply_order_item_changes(spark, source_dir):
-    return _apply(spark, source_dir, "order_items")
+    return _merge_changes(spark, source_dir, "order_items")
 
 
 def net_order_item_changes(spark, source_dir):
@@ -334,20 +355,21 @@ def capture_product_changes(spark, source_dir, now=SNAPSHOT_NOW):
 
 def refreshed_dim_customers(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
     dim = build_dim_customers(_load(spark, source_dir, "customers", now), as_of)
-    return refresh.refresh_dim_customers(dim, read_feed(spark, source_dir, "customers"), as_of)
+    return catalog.replace_table(refresh.refresh_dim_customers(dim, read_feed(spark, source_dir, "customers"), as_of), "analytics.dim_customers")
 
 
 def refreshed_dim_products(spark, source_dir, now=SNAPSHOT_NOW):
     products, categories = _load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now)
     dim = build_dim_products(products, categories, now)
-    return refresh.refresh_dim_products(dim, products, read_feed(spark, source_dir, "products"), categories,
-                                        read_feed(spark, source_dir, "category"), now)
+    merged = refresh.refresh_dim_products(dim, products, read_feed(spark, source_dir, "products"), categories,
+                                          read_feed(spark, source_dir, "category"), now)
+    return catalog.replace_table(merged, "analytics.dim_products")
 
 
 def refreshed_category_names(spark, source_dir, now=SNAPSHOT_NOW):
     products, categories = _load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now)
     dim = build_dim_products(products, categories, now)
-    return refresh.refresh_category_names(dim, categories, read_feed(spark, source_dir, "category"))
+    return catalog.replace_table(refresh.refresh_category_names(dim, categories, read_feed(spark, source_dir, "category")), "analytics.dim_products")
 
 
 def refreshed_fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
@@ -360,9 +382,10 @@ def refreshed_fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_N
     dim_c = cut_lineage(refresh.refresh_dim_customers(star.dim_customers, feeds["customers"], as_of))
     dim_p = cut_lineage(refresh.refresh_dim_products(star.dim_products, raw["products"], feeds["products"],
                                                      raw["category"], feeds["category"], now))
-    return refresh.refresh_fact_sales(star.fact_sales, raw["orders"], raw["order_items"], final_orders, final_items,
-                                      feeds["orders"], feeds["order_items"], star.dim_customers, dim_c,
-                                      star.dim_products, dim_p)
+    merged = refresh.refresh_fact_sales(star.fact_sales, raw["orders"], raw["order_items"], final_orders, final_items,
+                                        feeds["orders"], feeds["order_items"], star.dim_customers, dim_c,
+                                        star.dim_products, dim_p)
+    return catalog.replace_table(merged, "analytics.fact_sales")
 
 
 def unmatched_sales_lines(spark, source_dir):
@@ -374,7 +397,7 @@ def unmatched_sales_lines(spark, source_dir):
 # --- streaming -----------------------------------------------------------------
 
 def _run_root(spark, name):
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return new_folder(spark, name)
 
 
 def _feed_paths(source_dir, tables):

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.operators.joins import broadcast_if_small
+from retailstar.scratch import written
 from retailstar.schemas import RAW_TABLES, RawTable
 from retailstar.sources.raw import conform, rule_violations
 
@@ -92,11 +92,11 @@ def resolved_state(resolved: DataFrame) -> DataFrame:
 def apply_resolved(base: DataFrame, resolved: DataFrame, columns: list[str]) -> DataFrame:
     """Final table: ``base`` with the resolved changes applied by id.
 
-    The resolved side (one row per touched id) is broadcast when its size
-    allows; the base is scanned, never shuffled, in that case.
+    The resolved side (one row per touched id) is written first, so Spark
+    knows its size in bytes and broadcasts it only if that is small.
     """
     state = resolved_state(resolved)
-    small = broadcast_if_small(state)
+    small = written(state, "side")
     touched_base = base.join(small, "id", "left")
     kept = touched_base.where(F.col("decided").isNull() | ~F.col("decided")).select(*columns)
     replaced = touched_base.where(F.col("decided") & F.col("final_img").isNotNull()).select("final_img.*")

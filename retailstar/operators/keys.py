@@ -4,7 +4,7 @@
 the rows are range-partitioned on the ordering columns and sorted within
 each partition; every row gets its position inside its partition, the
 per-partition counts (one small row per partition) become running offsets,
-and key = offset + position + 1. The tagged rows are checkpointed first, so
+and key = offset + position + 1. The tagged rows are written first, so
 the counts and the positions come from the same materialised partitions even
 if executors are lost and work is retried.
 """
@@ -14,28 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
+from retailstar.scratch import written
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep its rows (memory, spilling to disk).
-
-    Later uses read the kept rows. If an executor holding some of them is
-    lost, Spark recomputes those partitions from the same lineage (same
-    shuffle partitioner, same sort), so every use still sees the same rows.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    """Compute ``df`` once: its rows are written to shared storage and read from
+    there, so every use sees the same rows, nothing stays in the executors'
+    memory, and a lost executor costs no recomputation."""
+    return written(df, "rows")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's checkpoint folder (eagerly) and
-    continue from the written rows, so later plans stay small and a lost
-    executor never forces a recomputation of what came before."""
-    return df.checkpoint(eager=True)
+cut_lineage = materialize
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:

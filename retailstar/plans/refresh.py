@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions import rules
 from retailstar.operators.changes import apply_resolved, assemble_changes, resolve_changes, resolved_state
-from retailstar.operators.joins import broadcast_if_small
+from retailstar import scratch
 from retailstar.operators.keys import continue_keys, max_key
 from retailstar.plans.star import customer_attributes, product_attributes, sales_lines, timestamp_col
 from retailstar.schemas import (DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS, RAW_TABLES)
@@ -36,7 +36,7 @@ def final_categories(categories: DataFrame, feed_categories: DataFrame) -> DataF
 def refresh_category_names(dim_products: DataFrame, categories: DataFrame, feed_categories: DataFrame) -> DataFrame:
     """Carry category renames, additions and deletions into the product
     dimension's category names; rows are neither added nor removed."""
-    names = broadcast_if_small(final_categories(categories, feed_categories).withColumnRenamed("category_name", "_name"))
+    names = scratch.written(final_categories(categories, feed_categories).withColumnRenamed("category_name", "_name"), "side")
     joined = dim_products.join(names, "category_id", "left")
     return joined.withColumn("category_name", F.col("_name")).select(*DIM_PRODUCTS_COLUMNS)
 
@@ -48,7 +48,7 @@ def _touched(feed: DataFrame, table: str) -> DataFrame:
 def refresh_dim_customers(dim: DataFrame, feed_customers: DataFrame, as_of: dt.date | Column | None) -> DataFrame:
     """Merge customer changes: delete, update in place keeping the key,
     insert with new keys above the largest issued key."""
-    state = broadcast_if_small(_touched(feed_customers, "customers"))
+    state = scratch.written(_touched(feed_customers, "customers"), "side")
     present = dim.select(F.col("customer_id").alias("id"), "customer_key").join(state, "id")
     # A decided change fixes the final image; an INSERT-only id keeps its dimension row if present.
     rewrite = present.where(F.col("decided") & F.col("final_img").isNotNull())
@@ -75,7 +75,7 @@ def refresh_dim_products(dim: DataFrame, products: DataFrame, feed_products: Dat
     rows get the final category names; deleted products leave.
     """
     names = final_categories(categories, feed_categories)
-    state = broadcast_if_small(_touched(feed_products, "products"))
+    state = scratch.written(_touched(feed_products, "products"), "side")
     in_raw = products.select("id").join(state.select("id"), "id", "left_semi")
     # Written: decided and present, or INSERT-only ids that were absent from the raw table.
     written = (state.where(F.col("decided") & F.col("final_img").isNotNull())
@@ -125,10 +125,10 @@ def refresh_fact_sales(fact: DataFrame, orders: DataFrame, items: DataFrame, fin
     new_customers = dim_c_after.select("customer_id").join(dim_c_before.select("customer_id"), "customer_id", "left_anti")
     new_products = dim_p_after.select("product_id").join(dim_p_before.select("product_id"), "product_id", "left_anti")
     orders_of_new_customers = final_orders.select(F.col("id").alias("order_id"), "customer_id").join(
-        broadcast_if_small(new_customers), "customer_id", "left_semi").select("order_id")
-    affected_orders = broadcast_if_small(order_ids.unionByName(orders_of_new_customers).distinct())
-    affected_items = broadcast_if_small(item_ids.distinct())
-    small_new_products = broadcast_if_small(new_products)
+        scratch.written(new_customers, "side"), "customer_id", "left_semi").select("order_id")
+    affected_orders = scratch.written(order_ids.unionByName(orders_of_new_customers).distinct(), "side")
+    affected_items = scratch.written(item_ids.distinct(), "side")
+    small_new_products = scratch.written(new_products, "side")
 
     lines = (final_items.join(affected_items, "id", "left_semi")
              .unionByName(final_items.join(affected_orders, "order_id", "left_semi"))
@@ -136,10 +136,10 @@ def refresh_fact_sales(fact: DataFrame, orders: DataFrame, items: DataFrame, fin
              .dropDuplicates(["id"]))
     rebuilt = sales_lines(final_orders, lines, dim_c_after, dim_p_after)
 
-    gone_customers = broadcast_if_small(dim_c_before.select("customer_key").join(
-        dim_c_after.select("customer_key"), "customer_key", "left_anti"))
-    gone_products = broadcast_if_small(dim_p_before.select("product_id").join(
-        dim_p_after.select("product_id"), "product_id", "left_anti"))
+    gone_customers = scratch.written(dim_c_before.select("customer_key").join(
+        dim_c_after.select("customer_key"), "customer_key", "left_anti"), "side")
+    gone_products = scratch.written(dim_p_before.select("product_id").join(
+        dim_p_after.select("product_id"), "product_id", "left_anti"), "side")
     stale = (fact.join(affected_items.withColumnRenamed("id", "order_items_id"), "order_items_id", "left_semi")
              .unionByName(fact.join(affected_orders, "order_id", "left_semi"))
              .unionByName(fact.join(gone_customers, "customer_key", "left_semi"))
@@ -165,7 +165,7 @@ def unmatched_sales_lines(items: DataFrame, orders: DataFrame, customers: DataFr
     o = orders.select(F.col("id").alias("order_id"), "customer_id", F.lit(True).alias("_has_order"))
     c = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("_has_customer"))
     p = products.select(F.col("id").alias("product_id"), "category_id", F.lit(True).alias("_has_product"))
-    k = broadcast_if_small(categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_has_category")))
+    k = scratch.written(categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_has_category")), "side")
     j = (items.select(F.col("id").alias("order_items_id"), "order_id", "product_id")
          .join(o, "order_id", "left").join(c, "customer_id", "left")
          .join(p, "product_id", "left").join(k, "category_id", "left"))

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from retailstar.functions import rules
 from retailstar.functions.money import to_money
 from retailstar.functions.text import title_case, trim_spaces
-from retailstar.operators.joins import broadcast_if_small
 from retailstar.operators.keys import dense_keys, materialize
 from retailstar.schemas import DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS
 from retailstar.sources.raw import read_and_load
@@ -84,7 +83,7 @@ def product_attributes(products: DataFrame, category_names: DataFrame, now: dt.d
     """
     sale, cost = F.col("sale_price"), F.col("cost_price")
     exact_percent = rules.profit_percent_exact(sale, cost)
-    joined = products.join(broadcast_if_small(category_names), "category_id", how)
+    joined = products.join(category_names, "category_id", how)
     return joined.select(
         F.col("id").alias("product_id"),
         F.col("category_id"),
@@ -138,12 +137,12 @@ def sales_lines(orders: DataFrame, items: DataFrame, dim_customers: DataFrame, d
     """Fact rows without sales_key.
 
     Orders meet their customers first (one row per order), so the line-level
-    data is shuffled once, on order_id; the product dimension is broadcast
-    when its size allows, else joined by a shuffle.
+    data is shuffled once, on order_id; Spark broadcasts the product dimension
+    if it is small and shuffles it otherwise.
     """
     order_side = (orders.select(F.col("id").alias("order_id"), "customer_id", "order_date", "order_status")
                   .join(dim_customers.select("customer_id", "customer_key", "customer_name"), "customer_id"))
-    products = broadcast_if_small(dim_products.select("product_id", "product_key", "product_name", "cost_price"))
+    products = dim_products.select("product_id", "product_key", "product_name", "cost_price")
     lines = (items.select(F.col("id").alias("order_items_id"), "order_id", "product_id", "quantity",
                           "unit_price", "discounts")
              .join(order_side, "order_id")
@@ -195,10 +194,16 @@ def load_raw_tables(spark: SparkSession, source_dir: str, now: dt.datetime,
     return raw, quarantine
 
 
-def build_star(spark: SparkSession, source_dir: str, as_of: dt.date, now: dt.datetime) -> Star:
-    """Load the delivered tables under ``source_dir`` and build the star."""
-    raw, quarantine = load_raw_tables(spark, source_dir, now, keep=STAR_INPUTS)
+def build_star(spark: SparkSession, source_dir: str, as_of: dt.date, now: dt.datetime, numbered: bool = True) -> Star:
+    """Load the delivered tables under ``source_dir`` and build the star.
+
+    Reports leave ``numbered`` off: they never read ``sales_key``, and without
+    it the fact is neither sorted nor written, and only the columns that a
+    report asks for are read.
+    """
+    raw, quarantine = load_raw_tables(spark, source_dir, now, keep=STAR_INPUTS if numbered else ())
     dim_c = build_dim_customers(raw["customers"], as_of)
     dim_p = build_dim_products(raw["products"], raw["category"], now)
-    fact = build_fact_sales(raw["orders"], raw["order_items"], dim_c, dim_p)
+    make = build_fact_sales if numbered else sales_lines
+    fact = make(raw["orders"], raw["order_items"], dim_c, dim_p)
     return Star(raw, quarantine, dim_c, dim_p, fact)

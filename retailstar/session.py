@@ -1,11 +1,7 @@
-"""Session helpers: a tuned local session for tests and tools, and the shared
-checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+"""A session with the settings that every job relies on."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew-join
@@ -17,53 +13,25 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    "spark.driver.memory": "8g",
 }
 
 
-def build_session(master: str = "local[*]", app: str = "retailstar", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "retailstar", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings above.
+
+    Master, memory and partition counts come from the cluster's configuration
+    unless given here, as tests do.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
-
-    Read from ``spark.checkpoint.dir`` (or the context's directory). Raises
-    when none is set: jobs that cut lineage or keep streaming state need a
-    folder every executor can reach.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting one only when unset.
-
-    The fallback is meant for single-machine runs such as tests; on a cluster
-    the folder must already be configured to shared storage.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if path:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(path)
-        return path
-    path = fallback or tempfile.mkdtemp(prefix="retailstar-ckpt-")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path

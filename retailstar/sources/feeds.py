@@ -4,25 +4,36 @@ of an update) and ``change_seq`` (commit order shared by all feeds)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from retailstar.schemas import CHANGE_COLUMNS, FEED_NAMES, RAW_TABLES, feed_schema
+from retailstar.schemas import FEED_NAMES, feed_schema
 
 
 def feed_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{FEED_NAMES[table]}.parquet"
 
 
+def _typed(df: DataFrame, field: T.StructField) -> Column:
+    if field.name not in df.columns:
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    if isinstance(field.dataType, T.DecimalType):
+        return F.col(field.name)
+    return F.col(field.name).try_cast(field.dataType).alias(field.name)
+
+
 def conform_feed(df: DataFrame, table: str) -> DataFrame:
-    """Select the feed's declared columns in order with declared types."""
-    schema = feed_schema(table)
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns
-                       else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the feed's declared columns in order with declared types, money as delivered."""
+    return df.select(*[_typed(df, f) for f in feed_schema(table).fields])
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Batch read of a whole change feed."""
+    """Batch read of a whole change feed.
+
+    Money stays as delivered: the load rules must see a price that is out of
+    range, which a cast would turn into NULL.
+    """
     return conform_feed(spark.read.parquet(feed_path(source_dir, table)), table)
 
 
@@ -47,6 +58,3 @@ def read_feed_stream(spark: SparkSession, path: str, table: str, max_files_per_t
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
-
-
-RAW_AND_CHANGE = {t: RAW_TABLES[t].column_names + [c for c, _ in CHANGE_COLUMNS] for t in FEED_NAMES}

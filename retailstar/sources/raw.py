@@ -14,7 +14,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,22 +97,21 @@ def load_raw(df: DataFrame, table: RawTable | str, now: dt.datetime | Column, ke
     Accepted values stay exactly as delivered, except that NULL audit times
     become ``now``.
 
-    Plan: one hash aggregation over plain columns drops copies (partial
-    aggregation collapses them before the shuffle), then one window per id
-    counts the distinct rows. Rows without an id are spread over the window
-    by a hash of the row, so they never form one huge partition.
+    Copies are dropped and rows per id are counted by aggregations that
+    collapse them before the shuffle; only ids with several distinct rows are
+    joined back, so one id on very many rows never gathers in one task.
     """
     table = RAW_TABLES[table] if isinstance(table, str) else table
     names = table.column_names
     conformed = conform(df, table).withColumn("_out_of_range", F.array_join("_out_of_range", ","))
     distinct_rows = conformed.dropDuplicates(names + ["_out_of_range"])
-    id_key = F.when(F.col("id").isNull(), F.xxhash64(*[F.col(c) for c in names])).otherwise(F.col("id"))
-    per_id = Window.partitionBy(F.col("id").isNull(), id_key)
-    shared = F.col("id").isNotNull() & (F.count(F.lit(1)).over(per_id) > 1)
+    conflicts = (distinct_rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_rows"))
+                 .where("_rows > 1"))
+    shared = F.col("_rows").isNotNull()
     ranges = F.filter(F.split("_out_of_range", ","), lambda x: x != "")
     reasons = F.concat(rule_violations(table, ranges), F.when(shared, F.array(F.lit("duplicate_id:id")))
                        .otherwise(F.array().cast("array<string>")))
-    all_rows = distinct_rows.withColumn("_reasons", reasons)
+    all_rows = distinct_rows.join(conflicts, "id", "left").withColumn("_reasons", reasons)
     if keep:
         # Both outputs are written: check the rows once and keep them for both.
         all_rows = all_rows.persist(StorageLevel.MEMORY_AND_DISK)

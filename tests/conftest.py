@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 import pytest
 
-from retailstar.session import build_session, ensure_checkpoint_dir
+from retailstar.session import build_session
 
 TABLES = ["shop_categories", "shop_customers", "shop_products", "shop_orders", "shop_order_items",
           "shop_payments", "shop_reviews", "feed_categories", "feed_customers", "feed_products",
@@ -25,9 +25,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="retailstar-tests-")
     session = build_session(shuffle_partitions=8, extra={
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.driver.memory": "8g",
     })
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
