@@ -39,19 +39,21 @@ def template_words(text: Column) -> tuple[Column, Column]:
 
 
 def windows(rows: DataFrame, key: str) -> DataFrame:
-    """``key``, ``at``, ``window`` (hash of the template words from there) and,
-    where a placeholder stands at ``at``, the ``value`` it replaced."""
+    """``key``, ``at``, ``window`` (hash of the template words from there) and
+    ``values``: what the placeholders at its first and last word replaced."""
     written, typed = template_words(F.col("text"))
     words = rows.select(key, written.alias("written"), typed.alias("typed"))
 
+    def value(i: Column) -> Column:
+        return F.when(F.element_at("typed", i).rlike("[\u0001-\u0003]"),
+                      F.lower(F.regexp_replace(F.element_at("written", i), r"[^\p{L}\p{N}]", "")))
+
     def window(i: Column) -> Column:
-        own = F.element_at("typed", i)
-        value = F.when(own.rlike("[\u0001-\u0003]"), F.lower(F.regexp_replace(F.element_at("written", i), r"[^\p{L}\p{N}]", "")))
-        words = F.slice("typed", i, F.lit(WINDOW))
-        return F.struct(F.xxhash64(words).alias("window"), value.alias("value"))
+        return F.struct(F.xxhash64(F.slice("typed", i, F.lit(WINDOW))).alias("window"),
+                        F.array(value(i), value(i + WINDOW - 1)).alias("values"))
 
     found = F.when(F.size("typed") >= WINDOW, F.transform(F.sequence(F.lit(1), F.size("typed") - WINDOW + 1), window))
-    return words.select(key, F.posexplode(found).alias("at", "w")).select(key, "at", "w.window", "w.value")
+    return words.select(key, F.posexplode(found).alias("at", "w")).select(key, "at", "w.window", "w.values")
 
 
 def _literal_windows(items: DataFrame) -> DataFrame:
@@ -74,14 +76,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     items = items.where(F.col("item_id").isNotNull()).distinct()
-    sought = windows(items, "item_id").join(_literal_windows(items), ["item_id", "at"]).withColumnRenamed("value", "item_value")
+    sought = windows(items, "item_id").join(_literal_windows(items), ["item_id", "at"]).withColumnRenamed("values", "item_values")
     sought = sought.withColumn("windows", F.count(F.lit(1)).over(Window.partitionBy("item_id"))).withColumnRenamed("at", "item_at")
     sought = sent_if_small(sought, BROADCAST_WINDOWS)
     found = windows(id_and_text(docs).where(F.col("doc_id").isNotNull()), "doc_id").join(sought, "window")
     # Windows at the same distance belong to one occurrence of the item.
-    place = ["doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")]
-    values = found.groupBy(*place, "item_value").agg(
-        F.countDistinct("item_at").alias("n"), F.first("windows").alias("windows"), F.min("value").alias("low"), F.max("value").alias("high"))
+    found = found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "windows",
+                         F.posexplode(F.arrays_zip("item_values", "values")).alias("end", "v"))
+    found = found.select("*", F.col("v.item_values").alias("item_value"), F.col("v.values").alias("value"))
+    values = found.groupBy("doc_id", "item_id", "shift", "item_value").agg(
+        F.countDistinct(F.when(F.col("end") == 0, F.col("item_at"))).alias("n"), F.first("windows").alias("windows"), F.min("value").alias("low"), F.max("value").alias("high"))
     swapped = F.col("item_value").isNotNull() & ~F.col("low").eqNullSafe(F.col("item_value"))
     occurrence = values.groupBy("doc_id", "item_id", "shift").agg(
         F.sum("n").alias("n"), F.first("windows").alias("windows"), F.count(F.when(swapped, 1)).alias("changed"),
