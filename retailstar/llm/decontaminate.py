@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.llm.text import id_and_text, sent_if_small
+from retailstar.scratch import written
 
 WINDOW = 8
 #: Share of a question's windows that a document must have.
@@ -30,30 +31,31 @@ UNITS = ("mm cm m km in ft yd mi g kg mg lb lbs oz t l ml s sec min h hr hrs hou
 
 def template_words(text: Column) -> tuple[Column, Column]:
     """The words of ``text`` as written, and the template word for each."""
-    plain = F.regexp_replace(F.btrim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")), r"^$", "")
+    plain = F.btrim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
     typed = F.regexp_replace(plain, r"[0-9][0-9.,:/]*+", "\u0001")
-    typed = F.regexp_replace(typed, rf"(?<=\u0001 )(?:{'|'.join(UNITS)})(?![\p{{L}}])", "\u0002")
+    typed = F.regexp_replace(typed, rf"\u0001 (?:{'|'.join(UNITS)})(?!\p{{L}})", "\u0001 \u0002")
     typed = F.regexp_replace(typed, r"\p{Lu}(?<![\p{L}\p{M}]\p{Lu})\p{Ll}++(?!\p{L})", "\u0003")
     typed = F.regexp_replace(F.lower(typed), r"[^\p{L}\u0001-\u0003\x20]++", "")
     return F.split(plain, " "), F.split(typed, " ")
 
 
-def windows(rows: DataFrame, key: str) -> DataFrame:
-    """``key``, ``at``, ``window`` (hash of the template words from there) and
-    ``values``: what the placeholders at its first and last word replaced."""
-    written, typed = template_words(F.col("text"))
-    words = rows.select(key, written.alias("written"), typed.alias("typed"))
+def windows(rows: DataFrame, key: str, with_values: bool = True) -> DataFrame:
+    """``key``, ``at``, ``window`` (hash of the template words from there) and,
+    if asked for, ``values``: what the placeholders at its first and last word
+    replaced."""
+    original, typed = template_words(F.col("text"))
+    words = rows.select(key, original.alias("original"), typed.alias("typed"))
 
     def value(i: Column) -> Column:
-        return F.when(F.element_at("typed", i).rlike("[\u0001-\u0003]"),
-                      F.lower(F.regexp_replace(F.element_at("written", i), r"[^\p{L}\p{N}]", "")))
+        return F.when(F.get("typed", i).rlike("[\u0001-\u0003]"),
+                      F.lower(F.regexp_replace(F.get("original", i), r"[^\p{L}\p{N}]", "")))
 
     def window(i: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice("typed", i, F.lit(WINDOW))).alias("window"),
-                        F.array(value(i), value(i + WINDOW - 1)).alias("values"))
+        whole = F.xxhash64(*(F.get("typed", i + k) for k in range(WINDOW))).alias("window")
+        return F.struct(whole, F.array(value(i), value(i + WINDOW - 1)).alias("values")) if with_values else F.struct(whole)
 
-    found = F.when(F.size("typed") >= WINDOW, F.transform(F.sequence(F.lit(1), F.size("typed") - WINDOW + 1), window))
-    return words.select(key, F.posexplode(found).alias("at", "w")).select(key, "at", "w.window", "w.values")
+    found = F.when(F.size("typed") >= WINDOW, F.transform(F.sequence(F.lit(0), F.size("typed") - WINDOW), window))
+    return words.select(key, F.posexplode(found).alias("at", "w")).select(key, "at", "w.*")
 
 
 def _literal_windows(items: DataFrame) -> DataFrame:
@@ -79,7 +81,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sought = windows(items, "item_id").join(_literal_windows(items), ["item_id", "at"]).withColumnRenamed("values", "item_values")
     sought = sought.withColumn("windows", F.count(F.lit(1)).over(Window.partitionBy("item_id"))).withColumnRenamed("at", "item_at")
     sought = sent_if_small(sought, BROADCAST_WINDOWS)
-    found = windows(id_and_text(docs).where(F.col("doc_id").isNotNull()), "doc_id").join(sought, "window")
+    rows = id_and_text(docs).where(F.col("doc_id").isNotNull())
+    # Values are only compared in documents that have enough of an item's windows.
+    enough = (windows(rows, "doc_id", with_values=False).join(sought, "window").groupBy("doc_id", "item_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows"))
+              .where(F.col("n") >= LEAST_SHARE * F.col("windows")).select("doc_id").distinct())
+    found = windows(rows.join(written(enough, "candidates"), "doc_id", "left_semi"), "doc_id").join(sought, "window")
     # Windows at the same distance belong to one occurrence of the item.
     found = found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "windows",
                          F.posexplode(F.arrays_zip("item_values", "values")).alias("end", "v"))
