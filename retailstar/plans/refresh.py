@@ -12,7 +12,6 @@ and costs as of their last write).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,26 +98,18 @@ def refresh_dim_products(dim: DataFrame, products: DataFrame, feed_products: Dat
             .unionByName(fresh.select(*DIM_PRODUCTS_COLUMNS)))
 
 
-@dataclass
-class RefreshedStar:
-    raw: dict[str, DataFrame]
-    dim_customers: DataFrame
-    dim_products: DataFrame
-    fact_sales: DataFrame
-
-
 def refresh_fact_sales(fact: DataFrame, orders: DataFrame, items: DataFrame, final_orders: DataFrame,
                        final_items: DataFrame, feed_orders: DataFrame, feed_items: DataFrame,
                        dim_c_before: DataFrame, dim_c_after: DataFrame, dim_p_before: DataFrame,
-                       dim_p_after: DataFrame) -> DataFrame:
+                       dim_p_after: DataFrame, top: int | None = None) -> DataFrame:
     """Merge order and order-line changes into the fact.
 
     Affected lines: items with a change, lines of orders with a change,
     lines whose customer or product is new in the refreshed dimensions (lines
     that were waiting for them) and lines whose customer or product left
     them. They are removed and rebuilt from the final tables; those that
-    still join keep their sales_key, new ones get keys above the largest
-    issued key. The fact thus never depends on how changes were batched.
+    still join keep their sales_key, new ones get keys above ``top``, the
+    largest key ever issued (by default the largest in ``fact``). The fact thus never depends on how changes were batched.
     """
     item_ids = _touched(feed_items, "order_items").select("id")
     order_ids = _touched(feed_orders, "orders").select(F.col("id").alias("order_id"))
@@ -150,7 +141,7 @@ def refresh_fact_sales(fact: DataFrame, orders: DataFrame, items: DataFrame, fin
                                  .select("order_id", "order_items_id", "sales_key")).distinct()
     kept = fact.join(old_keys.select("order_id", "order_items_id"), ["order_id", "order_items_id"], "left_anti")
     keyed = rebuilt.join(old_keys, ["order_id", "order_items_id"], "left")
-    top = max_key(fact, "sales_key")
+    top = max_key(fact, "sales_key") if top is None else top
     fresh = continue_keys(keyed.where(F.col("sales_key").isNull()).drop("sales_key"), top,
                           ["order_id", "order_items_id"], "sales_key")
     return (kept.select(*FACT_SALES_COLUMNS)
