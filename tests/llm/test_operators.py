@@ -88,6 +88,32 @@ def test_near_duplicates(spark, odd, prose):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {k: (len(sets[k]), reach[k], reach[k] == k) for k in sets}
 
 
+def test_near_duplicates_in_a_family_below_the_limit(spark):
+    # Made-up letters from one template: any two are about 0.7 alike, each and its revision more.
+    draw = random.Random(5)
+    template = [f"word{k}" for k in range(200)]
+
+    def changed(words, count):
+        words = list(words)
+        for at in draw.sample(range(0, 200, 5), count):
+            words[at] = f"own{draw.random()}"
+        return words
+
+    letters = [changed(template, 3) for _ in range(400)]
+    letters += [changed(x, 2) for x in letters]
+    sets = [{tuple(x[i:i + 5]) for i in range(196)} for x in letters]
+    reach = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if reach[a] != reach[b] and 100 * both >= 85 * (392 - both):
+                low, high = sorted((reach[a], reach[b]))
+                reach = [low if r == high else r for r in reach]
+    assert len(set(reach)) > 100
+    rows = near.near_duplicates(frame(spark, [" ".join(x) for x in letters], 0)).collect()
+    assert [r.component_id for r in sorted(rows)] == reach
+
+
 def test_benchmark_questions(spark, odd):
     question = "Alice has 12 apples and gives 5 km of rope to Bob. How many apples does Alice have left over today?"
     swapped = "so: Carol has 77 apples and gives 3 km of rope to Dave. How many apples does Carol have left over today? ok"
