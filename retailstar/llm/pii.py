@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.text import id_and_text
 
+#: Characters of an account number after country and check digits, by country.
+_ACCOUNT = {11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+            18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "LY PT ST",
+            22: "IS TR", 23: "BI DJ FR GR IT MC MR SM", 24: "AL AZ BY CY DO GT HU LB NI PL SV", 25: "BR EG PS QA UA", 26: "JO KW MU YE",
+            27: "MT SC", 28: "LC", 29: "RU"}
+
+
+def _account() -> str:
+    """The rest of an account number, in groups of four, as long as its country
+    has it, so that a word after it is left out. Other countries' may end anywhere."""
+    group = r"(?:\x20?+[A-Z0-9]{4})"
+    known = [rf"(?<=(?:{codes.replace(' ', '|')})[0-9]{{2}}){group}{{{n // 4}}}" + (rf"\x20?+[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+             for n, codes in _ACCOUNT.items()]
+    every = "|".join(_ACCOUNT.values()).replace(" ", "|")
+    return "|".join([*known, rf"(?<!(?:{every})[0-9]{{2}}){group}{{2,7}}+(?:\x20?[A-Z0-9]{{1,3}}+)?+"])
+
+
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: Characters before a span that are searched for context words.
 CONTEXT_CHARS = 48
@@ -43,7 +60,7 @@ KINDS = (
     Kind("card", r"[0-9](?<![0-9][0-9])(?<![0-9][\x20-][0-9])(?:[\x20-]?+[0-9]){12,}+", 0.7,
          "card|visa|mastercard|amex|credit|debit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile|fax|cell"),
-    Kind("iban", r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:\x20?+[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3}+)?+(?![A-Za-z0-9])",
+    Kind("iban", r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?:" + _account() + ")(?![A-Za-z0-9])",
          0.7, "iban|account|bank|konto|cuenta|compte", False),
     Kind("ssn", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, "ssn|social security", False),
 )
