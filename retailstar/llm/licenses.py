@@ -22,9 +22,15 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "subli
              "merchantibility": "merchantability", "favour": "favor", "organisation": "organization", "https": "http"}
 
 
+#: A line that names who holds the copyright: a mark, or the word or (c) with a
+#: year, mark or placeholder. Licence texts have other lines that begin with either.
+COPYRIGHT_LINE = (r"(?m)^(?:(?!\(c\))[^\p{L}\n©])*+(?:©|all rights reserved\.?$|(?:copyright\b|\(c\))"
+                  r"(?=[^\n]*?(?:\b[12][0-9]{3}\b|©|(?<=copyright )\(c\)|[<\[{]|\byyyy\b)))[^\n]*+$")
+
+
 def canonical(text: Column) -> Column:
     """``text`` without copyright lines, case, punctuation and spelling variants."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*+(?:copyright\b|\(c\)|©)[^\n]*+$", "")
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     text = F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]++", " "))
     same = text
     for variant, usual in SPELLINGS.items():
