@@ -12,6 +12,9 @@ from retailstar.llm import bpe, decontaminate, exact, near, quality
 from retailstar.llm.text import held_out, read_table
 from retailstar.scratch import written
 
+#: Share of their shingles, in percent, from which two documents count as near copies in training data.
+NEAR_COPIES = 80
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -25,7 +28,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return near.drop_near_duplicates(docs)
+    return near.drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
