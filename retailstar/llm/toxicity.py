@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,11 @@ from retailstar.llm.text import id_and_text, labelled_sample
 
 #: Most labelled documents of each class that the models are fitted on.
 PER_CLASS = 3000
-#: Most words and pairs that the models tell apart; the most frequent ones are taken.
-MAX_WORDS, MAX_PAIRS = 200_000, 400_000
 DISCOUNT = 0.75
 #: A word with this many different predecessors relies half on its class, half on the shared counts.
 TRUST = 20
+#: The same for a pair, by the number of documents that have it.
+PAIR_TRUST = 20
 #: A document is toxic if its score reaches this.
 TOXIC = 0.7
 #: How fast the score changes with the ratio.
@@ -41,6 +42,11 @@ def words_of(text: str) -> list[str]:
     return [w.strip(_STRIP) for w in text.lower().split()]
 
 
+def pair_hash(before: str, word: str) -> int:
+    """What Spark's xxhash64 gives for the two words, unsigned."""
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), xxhash.xxh64_intdigest(before.encode("utf-8", "replace"), 42))
+
+
 def _class_ratio(toxic: np.ndarray, plain: np.ndarray, shared: np.ndarray, trust: np.ndarray) -> np.ndarray:
     """Log ratio of the smoothed probabilities under the two classes. ``toxic``
     and ``plain`` are discounted shares, ``shared`` the backoff for both."""
@@ -49,24 +55,24 @@ def _class_ratio(toxic: np.ndarray, plain: np.ndarray, shared: np.ndarray, trust
 
 @dataclass
 class Ratios:
-    """What the two models say of each word and of each frequent pair, as log
-    ratios, and how a document's ratio becomes a score."""
+    """What the two models say of each word and of each pair, as log ratios, and
+    how a document's ratio becomes a score. Pairs are kept as sorted hashes."""
 
     words: dict[str, float] = field(default_factory=dict)
-    pairs: dict[tuple[str, str], float] = field(default_factory=dict)
+    pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    of_pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
     cut: float = 1.5
 
     def ratio(self, text: str) -> float:
         words = words_of(text)
         if not words:
             return 0.0
-        single = map(self.words.get, words)
-        seen = [0.0 if r is None else r for r in single]
-        if self.pairs:
-            for k, r in enumerate(map(self.pairs.get, zip(words, words[1:])), 1):
-                if r is not None:
-                    seen[k] = r
-        return sum(seen) / len(seen) + max(seen)
+        seen = np.array([self.words.get(w, 0.0) for w in words])
+        if len(self.pairs) and len(words) > 1:
+            keys = np.array([pair_hash(v, w) for v, w in zip(words, words[1:])], np.uint64).view(np.int64)
+            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            seen[1:] = np.where(self.pairs[at] == keys, self.of_pairs[at], seen[1:])
+        return float(seen.mean() + seen.max())
 
     def score(self, text: str) -> float:
         """From 0 to 1; :data:`TOXIC` at a ratio of ``cut``."""
@@ -113,20 +119,20 @@ def fit(docs: DataFrame, labels: DataFrame, held: Column, per_class: int = PER_C
         if not total["toxic"] or not total["plain"]:
             return Ratios()
         size = F.col("toxic") + F.col("plain")
-        top = words.where(size > 2).orderBy(size.desc(), "word").limit(MAX_WORDS).toPandas()
+        top = words.toArrow().to_pandas()
         both = (top.toxic + top.plain).to_numpy(float)
         shared = both / (total["toxic"] + total["plain"])
         share = {c: (np.maximum(top[c] - DISCOUNT, 0) + DISCOUNT * total["kinds_" + c] * shared).to_numpy() / total[c] for c in ("toxic", "plain")}
         ratios = Ratios(dict(zip(top.word, _class_ratio(share["toxic"], share["plain"], shared, both / (both + TRUST)).tolist())))
 
-        many = pairs.where(size > TRUST).orderBy(size.desc(), "before", "word").limit(MAX_PAIRS).toPandas()
-        if len(many):
-            # A pair keeps its word's ratio as far as it is rare, and its own beyond that.
-            context = {c: many.groupby("before")[c].transform("sum").to_numpy(float) + TRUST for c in ("toxic", "plain")}
-            own = np.log((many.toxic + 1) / context["toxic"]) - np.log((many.plain + 1) / context["plain"])
-            trust = (many.toxic + many.plain) / (many.toxic + many.plain + 10 * TRUST)
-            backoff = many.word.map(ratios.words).fillna(0.0)
-            ratios.pairs = dict(zip(zip(many.before, many.word), (trust * own + (1 - trust) * backoff).tolist()))
+        # A pair keeps its word's ratio as far as it is rare, and its own beyond that.
+        context = pairs.groupBy("before").agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
+        own = F.log((F.col("toxic") + 1) / (F.col("all_toxic") + TRUST)) - F.log((F.col("plain") + 1) / (F.col("all_plain") + TRUST))
+        many = pairs.where("before <> ''").join(context, "before").select(
+            F.xxhash64("before", "word").alias("pair"), "word", own.alias("own"), (size / (size + PAIR_TRUST)).alias("trust"))
+        backoff = docs.sparkSession.createDataFrame(pa.table({"word": pa.array(top.word, pa.string()), "backoff": pa.array([ratios.words[w] for w in top.word], pa.float64())}))
+        many = many.join(backoff, "word").select("pair", (F.col("trust") * F.col("own") + (1 - F.col("trust")) * F.col("backoff")).cast("float").alias("ratio")).sort("pair").toArrow()
+        ratios.pairs, ratios.of_pairs = many.column("pair").to_numpy(), many.column("ratio").to_numpy()
 
         sent = docs.sparkSession.sparkContext.broadcast(ratios)
 
