@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import bpe, brown, decontaminate, exact, licenses, near, pii, quality, substring, toxicity
+from retailstar.llm import bpe, brown, decontaminate, exact, licenses, near, pii, quality, shards, substring, toxicity
 from retailstar.llm.text import held_out, read_table
 
 #: Kinds whose spans make up the comparable base of a personal-data report.
@@ -86,3 +86,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, folder, "labels"), held)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, each shard with the corpus's mixture
+    of sources and, give or take one, the same number of documents."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, folder, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+                                                         F.crc32(text).alias("text_crc32"))
+    return shards.assign_shards(rows).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                             F.lit(None).cast("int").alias("grown_shard"), "source")
