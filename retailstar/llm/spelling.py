@@ -6,8 +6,8 @@ half, so each word joins one group by its beginning and one by its end. A group
 that is still too large is halved again in the same way; since at most two
 letters of its words can then differ, that ends with small groups.
 
-Each group is a sorted list. For one word, the list is scanned with three cells
-of the edit matrix per letter. Neighbours in the list share a prefix, so its
+Each group is a sorted list. For one word, the list behind it is scanned with three
+cells of the edit matrix per letter. Neighbours in the list share a prefix, so its
 rows are kept; and where a prefix alone takes more than one edit, all words
 that begin with it are skipped.
 """
@@ -94,7 +94,7 @@ def near_words(words: list[str], lead: int = 0) -> Iterator[tuple[int, int]]:
     rows = [(1, 0, 1) if lead else (9, 0, 1)] * (longest + 1)
     for k, sought in enumerate(words):
         padded = sought + "\0" * (longest + 2 - len(sought))
-        at, depth = 0, lead
+        at, depth = k + 1, lead
         while at < len(words):
             word = words[at]
             less, same, more = rows[depth]
@@ -110,6 +110,7 @@ def near_words(words: list[str], lead: int = 0) -> Iterator[tuple[int, int]]:
             else:
                 if -1 <= len(sought) - len(word) <= 1 and (less, same, more)[len(sought) - len(word) + 1] == 1:
                     yield k, at
+                    yield at, k
                 at += 1
             depth = min(depth, shared[at - 1])
 
