@@ -1,8 +1,10 @@
 """Sinks: the warehouse layers in Spark's session catalog.
 
-Tables are replaced whole (``overwrite``), so a rerun never appends; reports
-are published as views. The catalog's warehouse location decides where the
-table files live.
+Tables that merges change are partitioned by ranges of their id, ``bucket``.
+New versions of buckets go to folders of their own, and the catalog's partition
+then points there. A merge therefore writes only the buckets it touches, a job
+that fails leaves the old rows in place, and files that a reader has open stay.
+Folders of earlier versions remain until the warehouse's own clean-up.
 """
 
 from __future__ import annotations
@@ -10,8 +12,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LAYERS = ("raw", "analytics", "reports")
+#: Ids per bucket, at least; a large table gets wider buckets, so that it has at most MOST_BUCKETS of them.
+BUCKET_IDS, MOST_BUCKETS = 100_000, 5_000
 
 
 def create_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> None:
@@ -19,31 +25,118 @@ def create_layers(spark: SparkSession, layers: tuple[str, ...] = LAYERS) -> None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
 
+def new_version(spark: SparkSession, name: str) -> str:
+    """A folder in the warehouse for new rows of table ``name``."""
+    layer, table = name.split(".")
+    create_layers(spark, (layer,))
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/versions/{layer}/{table}/{uuid.uuid4().hex}"
+
+
+def _same_columns(spark: SparkSession, name: str, schema: T.StructType) -> bool:
+    return spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] == [
+        (f.name, f.dataType) for f in schema]
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Replace table ``name`` by the rows of ``df`` and return it as written.
 
     The rows go to a new folder first and the table then points there, so a
-    table can be replaced by a merge with itself, and a job that fails leaves
-    the old rows in place. Folders of earlier versions stay until the
-    warehouse's own clean-up.
+    table can be replaced by rows derived from itself.
     """
     spark = df.sparkSession
-    layer, table = name.split(".")
-    create_layers(spark, (layer,))
-    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/versions/{layer}/{table}/{uuid.uuid4().hex}"
+    path = new_version(spark, name)
     df.write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if _same_columns(spark, name, df.schema):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
     return spark.table(name)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a report as view ``name``, for every session of the catalog.
+def append_rows(df: DataFrame, name: str, partitioned_by: list[str]) -> None:
+    """Add rows to table ``name``, which is created if missing."""
+    spark = df.sparkSession
+    writer = df.write.mode("append").format("parquet").partitionBy(*partitioned_by)
+    if not spark.catalog.tableExists(name):
+        writer = writer.option("path", new_version(spark, name))
+    writer.saveAsTable(name)
 
-    The rows are stored beside it in ``<name>_rows``; publishing again
-    replaces them.
-    """
+
+# --- tables in buckets ----------------------------------------------------------
+
+def properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """What was noted about table ``name``; nothing if it does not exist."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def note(spark: SparkSession, name: str, **about: str | int) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(f'{k!r} = {str(v)!r}' for k, v in about.items())})")
+
+
+def bucket_width(largest_id: int | None) -> int:
+    return max(BUCKET_IDS, -(-(largest_id or 0) // MOST_BUCKETS))
+
+
+def with_bucket(df: DataFrame, key: str, width: int) -> DataFrame:
+    return df.withColumn("bucket", F.expr(f"{key} div {width}"))
+
+
+def _write_buckets(df: DataFrame, path: str) -> dict[int, str]:
+    """Write rows with a ``bucket`` and return the folder of each bucket. Spark splits large buckets over several tasks."""
+    df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    folders = {file.rsplit("/", 1)[0] for file in df.sparkSession.read.schema(df.schema).parquet(path).inputFiles()}
+    return {int(folder.rsplit("=", 1)[1]): folder for folder in folders if "bucket=" in folder}
+
+
+def point_buckets(spark: SparkSession, name: str, folders: dict[int, str], gone: set[int]) -> None:
+    """Let buckets of table ``name`` point to ``folders``; those in ``gone`` hold no rows any more."""
+    known = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = " ".join(f"PARTITION (bucket={b}) LOCATION '{folder}'" for b, folder in folders.items() if b not in known)
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD {added}")
+    for bucket in folders.keys() & known:
+        spark.sql(f"ALTER TABLE {name} PARTITION (bucket={bucket}) SET LOCATION '{folders[bucket]}'")
+    dropped = ", ".join(f"PARTITION (bucket={b})" for b in gone & known)
+    if dropped:
+        spark.sql(f"ALTER TABLE {name} DROP {dropped}")
+    spark.catalog.refreshTable(name)
+
+
+def store_in_buckets(df: DataFrame, name: str, key: str, width: int, **about: str | int) -> DataFrame:
+    """Replace table ``name`` by ``df`` in buckets of ``width`` ids, with notes ``about`` it."""
     spark = df.sparkSession
-    replace_table(df, f"{name}_rows")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_rows")
-    return spark.table(name)
+    rows = with_bucket(df, key, width)
+    path = new_version(spark, name)
+    folders = _write_buckets(rows, path)
+    known: set[int] = set()
+    if _same_columns(spark, name, rows.schema):
+        known = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (bucket) LOCATION '{path}'")
+    point_buckets(spark, name, folders, known - folders.keys())
+    note(spark, name, width=width, **about)
+    return stored(spark, name)
+
+
+def stored(spark: SparkSession, name: str, buckets: list[int] | None = None) -> DataFrame:
+    """The rows of a table in buckets, or of some of its buckets only."""
+    table = spark.table(name)
+    return (table if buckets is None else table.where(F.col("bucket").isin(buckets))).drop("bucket")
+
+
+def replace_buckets(df: DataFrame, name: str, key: str, buckets: list[int]) -> dict[int, str | None]:
+    """Replace some ``buckets`` of table ``name`` by the rows ``df``, which belong
+    there. Returns the folder that each bucket had before."""
+    spark = df.sparkSession
+    width = int(properties(spark, name)["width"])
+    files = spark.table(name).where(F.col("bucket").isin(buckets)).inputFiles()
+    before = {int(f.rsplit("/", 2)[1].split("=")[1]): f.rsplit("/", 1)[0] for f in files}
+    folders = _write_buckets(with_bucket(df, key, width), new_version(spark, name))
+    point_buckets(spark, name, folders, set(buckets) - folders.keys())
+    return {b: before.get(b) for b in buckets}

@@ -38,6 +38,15 @@ def _image(table: RawTable) -> Column:
     return F.struct(*[F.col(c) for c in table.column_names])
 
 
+def check_feed(feed: DataFrame, table: RawTable | str) -> DataFrame:
+    """The feed's rows, copies once, with declared types and ``reason``: the load
+    rules that a row's image breaks, joined by commas, or null."""
+    table = RAW_TABLES[table] if isinstance(table, str) else table
+    broken = F.array_join(rule_violations(table), ",")
+    checked = conform(dedupe_feed(feed), table, keep=["stream_action", "is_update", "change_seq"])
+    return checked.withColumn("reason", F.when(broken != "", broken)).drop("_out_of_range")
+
+
 def assemble_changes(feed: DataFrame, table: RawTable | str) -> DataFrame:
     """One row per (id, change_seq): ``kind`` (DELETE, UPDATE or INSERT),
     the new image ``img`` and ``valid`` (no image breaks a load rule).
@@ -45,9 +54,13 @@ def assemble_changes(feed: DataFrame, table: RawTable | str) -> DataFrame:
     The DELETE half of an update pair whose INSERT half never arrived has no
     effect and is dropped.
     """
+    return assemble_checked(check_feed(feed, table), table)
+
+
+def assemble_checked(checked: DataFrame, table: RawTable | str) -> DataFrame:
+    """:func:`assemble_changes` for rows that :func:`check_feed` returned."""
     table = RAW_TABLES[table] if isinstance(table, str) else table
-    checked = conform(dedupe_feed(feed), table, keep=["stream_action", "is_update", "change_seq"])
-    checked = checked.withColumn("_ok", F.size(rule_violations(table)) == 0)
+    checked = checked.withColumn("_ok", F.col("reason").isNull())
     is_ins = F.col("stream_action") == "INSERT"
     is_del = F.col("stream_action") == "DELETE"
     g = checked.groupBy("id", "change_seq").agg(
@@ -101,7 +114,7 @@ def apply_resolved(base: DataFrame, resolved: DataFrame, columns: list[str]) ->
     kept = touched_base.where(F.col("decided").isNull() | ~F.col("decided")).select(*columns)
     replaced = touched_base.where(F.col("decided") & F.col("final_img").isNotNull()).select("final_img.*")
     present_ids = base.select("id").join(small.select("id"), "id", "left_semi")
-    added = (state.join(present_ids, "id", "left_anti")
+    added = (small.join(present_ids, "id", "left_anti")
              .where(F.col("final_img").isNotNull()).select("final_img.*"))
     return kept.unionByName(replaced).unionByName(added).select(*columns)
 
