@@ -11,7 +11,6 @@ import argparse
 import datetime as dt
 
 from retailstar import jobs
-from retailstar.plans.star import build_star
 from retailstar.schemas import FEED_NAMES
 from retailstar.session import build_session
 from retailstar.streaming import jobs as streaming_jobs
@@ -32,7 +31,6 @@ def main(argv: list[str] | None = None) -> None:
     f.add_argument("--input", required=True)
     f.add_argument("--feeds", required=True, help="folder with one sub-folder per feed (feed_orders, ...)")
     f.add_argument("--state", required=True, help="shared folder for the change log, checkpoint and versions")
-    f.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     f.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
@@ -46,11 +44,11 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(50, truncate=False)
     else:
-        now = dt.datetime.combine(args.as_of, dt.time())
-        star = build_star(spark, args.input, args.as_of, now)
+        if not spark.catalog.tableExists("analytics.fact_sales"):
+            jobs.run_full_build(spark, args.input, dt.date.today(), dt.datetime.now())
         paths = {t: f"{args.feeds.rstrip('/')}/{name}" for t, name in FEED_NAMES.items()}
         trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
-        streaming_jobs.run_continuous_refresh(spark, star, paths, args.state, args.as_of, now, trigger)
+        streaming_jobs.run_continuous_refresh(spark, paths, args.state, trigger=trigger)
 
 
 if __name__ == "__main__":

@@ -77,8 +77,9 @@ def note(spark: SparkSession, name: str, **about: str | int) -> None:
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(f'{k!r} = {str(v)!r}' for k, v in about.items())})")
 
 
-def bucket_width(largest_id: int | None) -> int:
-    return max(BUCKET_IDS, -(-(largest_id or 0) // MOST_BUCKETS))
+def bucket_width(least_id: int | None, largest_id: int | None) -> int:
+    """Ids per bucket of a table whose ids lie in this range."""
+    return max(BUCKET_IDS, ((largest_id or 0) - (least_id or 0)) // MOST_BUCKETS + 1)
 
 
 def with_bucket(df: DataFrame, key: str, width: int) -> DataFrame:

@@ -11,14 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from retailstar import catalog
+from retailstar import catalog, warehouse
 from retailstar.operators.changes import apply_changes, capture_changes, net_changes
-from retailstar.operators.keys import cut_lineage
 from retailstar.plans import analytics, models, quality, refresh, reports
-from retailstar.plans.star import build_dim_customers, build_dim_products, build_fact_sales, build_star, RAW_ORDER
+from retailstar.plans.star import build_dim_products, build_star, RAW_ORDER
 from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
 from retailstar.scratch import new_folder
 from retailstar.sources.feeds import feed_path, read_feed
@@ -31,6 +28,8 @@ SNAPSHOT_NOW = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 def _load_table(spark: SparkSession, source_dir: str, table: str, now: dt.datetime) -> DataFrame:
     """Replace a raw table and its quarantine by a delivery; returns the table."""
+    if table in FEED_NAMES:
+        return warehouse.store_raw(spark, source_dir, table, now)
     result = read_and_load(spark, source_dir, table, now, keep=True)
     catalog.replace_table(result.quarantine, f"raw.{table}_quarantine")
     stored = catalog.replace_table(result.accepted, f"raw.{table}")
@@ -72,23 +71,26 @@ def load_raw_reviews(spark, source_dir, now=SNAPSHOT_NOW):
 
 
 def dim_customers(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    """The customer dimension built from the delivered customers."""
-    return catalog.replace_table(build_dim_customers(_load(spark, source_dir, "customers", now), as_of), "analytics.dim_customers")
+    """The customer dimension of a delivery. Both dimensions and the fact are
+    stored together, so that their keys always fit."""
+    warehouse.ensure_star(spark, source_dir, as_of, now)
+    return warehouse.read(spark, "analytics.dim_customers")
 
 
-def dim_products(spark, source_dir, now=SNAPSHOT_NOW):
-    dim = build_dim_products(_load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now), now)
-    return catalog.replace_table(dim, "analytics.dim_products")
+def dim_products(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
+    warehouse.ensure_star(spark, source_dir, as_of, now)
+    return warehouse.read(spark, "analytics.dim_products")
 
 
 def fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    return catalog.replace_table(build_star(spark, source_dir, as_of, now).fact_sales, "analytics.fact_sales")
+    warehouse.ensure_star(spark, source_dir, as_of, now)
+    return warehouse.read(spark, "analytics.fact_sales")
 
 
 def _report(spark, source_dir, view, as_of, now):
-    """Build one report from a delivery and publish it."""
-    star = _star(spark, source_dir, as_of, now)
-    return catalog.publish_view(REPORT_VIEWS[view](star.fact_sales, star.dim_customers, star.dim_products, as_of), f"reports.{view}")
+    """Publish one report over the stored star of a delivery."""
+    warehouse.ensure_star(spark, source_dir, as_of, now)
+    return reports.publish(spark, view, as_of)
 
 
 def sales_forecast(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
@@ -116,46 +118,22 @@ def mom_growth_preview(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW
     return reports.preview(mom_growth(spark, source_dir, as_of, now), n)
 
 
-RAW_TABLE_NAMES = {t: f"raw.{t}" for t in RAW_ORDER}
-REPORT_VIEWS = {
-    "sales_forecast_view": lambda fact, dim_c, dim_p, as_of: reports.sales_forecast_report(fact),
-    "churned_customers_view": lambda fact, dim_c, dim_p, as_of: reports.churned_customers_report(fact, dim_c, as_of),
-    "product_demand_view": lambda fact, dim_c, dim_p, as_of: reports.product_demand_report(fact, dim_p),
-    "discount_flag_view": lambda fact, dim_c, dim_p, as_of: reports.discount_impact_report(fact),
-    "mom_growth_view": lambda fact, dim_c, dim_p, as_of: reports.mom_growth_report(fact),
-}
-
-
 def run_full_build(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSHOT_AS_OF,
                    now: dt.datetime = SNAPSHOT_NOW) -> DataFrame:
     """Create the layers, replace the seven raw tables (quarantines beside
     them), build the dimensions and then the fact from the written tables,
-    and publish the five report views.
+    and publish the five report views, which show every later refresh too.
 
     Returns one row per object written with its row count. A rerun with the
     same inputs replaces every object and gives the same rows.
     """
     catalog.create_layers(spark)
-    counts: list[tuple[str, int]] = []
-    for table in RAW_ORDER:
-        result = read_and_load(spark, source_dir, table, now, keep=True)
-        written = catalog.replace_table(result.accepted, f"raw.{table}")
-        catalog.replace_table(result.quarantine, f"raw.{table}_quarantine")
-        result.release()
-        counts.append((f"raw.{table}", written.count()))
-    dim_c = catalog.replace_table(build_dim_customers(spark.table("raw.customers"), as_of), "analytics.dim_customers")
-    dim_p = catalog.replace_table(build_dim_products(spark.table("raw.products"), spark.table("raw.category"), now),
-                                  "analytics.dim_products")
-    counts += [("analytics.dim_customers", dim_c.count()), ("analytics.dim_products", dim_p.count())]
-    fact = catalog.replace_table(
-        build_fact_sales(spark.table("raw.orders"), spark.table("raw.order_items"), dim_c, dim_p),
-        "analytics.fact_sales")
-    counts.append(("analytics.fact_sales", fact.count()))
-    for view, make in REPORT_VIEWS.items():
-        published = catalog.publish_view(make(fact, dim_c, dim_p, as_of), f"reports.{view}")
-        counts.append((f"reports.{view}", published.count()))
-    schema = T.StructType([T.StructField("object_name", T.StringType()), T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
+    raw = warehouse.at_once({t: lambda t=t: _load_table(spark, source_dir, t, now) for t in RAW_ORDER})
+    warehouse.store_star(spark, as_of, now)
+    written = {f"raw.{t}": rows for t, rows in raw.items()} | {name: warehouse.read(spark, name) for name in warehouse.KEYED}
+    written |= {f"reports.{view}": reports.publish(spark, view, as_of) for view in reports.VIEWS}
+    counts = warehouse.at_once({name: rows.count for name, rows in written.items()})
+    return spark.createDataFrame(list(counts.items()), "object_name string, row_count long")
 
 
 def full_star_build(spark, source_dir):
@@ -273,7 +251,8 @@ def payment_method_mix(spark, source_dir, now=SNAPSHOT_NOW):
 
 def product_rating_summary(spark, source_dir, now=SNAPSHOT_NOW):
     return analytics.product_rating_summary(_load(spark, source_dir, "reviews", now),
-                                            dim_products(spark, source_dir, now))
+                                            build_dim_products(_load(spark, source_dir, "products", now),
+                                                               _load(spark, source_dir, "category", now), now))
 
 
 def repeated_reviews(spark, source_dir, now=SNAPSHOT_NOW):
@@ -315,10 +294,12 @@ def _apply(spark, source_dir, table, now=SNAPSHOT_NOW):
 
 
 def _merge_changes(spark, source_dir, table, now=SNAPSHOT_NOW):
-    """Merge a feed into the stored raw table; changes that break a rule go to a quarantine."""
-    merged, rejected = apply_changes(_load(spark, source_dir, table, now), read_feed(spark, source_dir, table), table)
-    catalog.replace_table(rejected, f"raw.{table}_rejected_changes")
-    return catalog.replace_table(merged, f"raw.{table}")
+    """Merge a feed into the stored raw table, which is loaded first if it does
+    not hold this delivery; changes that break a rule go to a quarantine."""
+    if not warehouse.holds_delivery(spark, source_dir, table):
+        warehouse.store_raw(spark, source_dir, table, now)
+    warehouse.merge_feed(spark, table, read_feed(spark, source_dir, table), "feed")
+    return warehouse.read(spark, f"raw.{table}")
 
 
 def apply_category_changes(spark, source_dir):
@@ -353,39 +334,34 @@ def capture_product_changes(spark, source_dir, now=SNAPSHOT_NOW):
     return capture_changes(before, _apply(spark, source_dir, "products", now), "products")
 
 
+def _refresh(spark, source_dir, tables, as_of, now, from_build=False):
+    """Merge some feeds into the stored star of a delivery: as the last refresh
+    left it or, with ``from_build``, as it was built."""
+    warehouse.ensure_star(spark, source_dir, as_of, now, refreshed=not from_build)
+    warehouse.refresh(spark, {t: read_feed(spark, source_dir, t) for t in tables}, as_of, now)
+
+
 def refreshed_dim_customers(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    dim = build_dim_customers(_load(spark, source_dir, "customers", now), as_of)
-    return catalog.replace_table(refresh.refresh_dim_customers(dim, read_feed(spark, source_dir, "customers"), as_of), "analytics.dim_customers")
+    _refresh(spark, source_dir, ["customers"], as_of, now)
+    return warehouse.read(spark, "analytics.dim_customers")
 
 
-def refreshed_dim_products(spark, source_dir, now=SNAPSHOT_NOW):
-    products, categories = _load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now)
-    dim = build_dim_products(products, categories, now)
-    merged = refresh.refresh_dim_products(dim, products, read_feed(spark, source_dir, "products"), categories,
-                                          read_feed(spark, source_dir, "category"), now)
-    return catalog.replace_table(merged, "analytics.dim_products")
+def refreshed_dim_products(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=None):
+    """The product dimension after the product and category feeds; rows that they
+    change are stamped with ``now``, by default the current time."""
+    _refresh(spark, source_dir, ["products", "category"], as_of, now)
+    return warehouse.read(spark, "analytics.dim_products")
 
 
-def refreshed_category_names(spark, source_dir, now=SNAPSHOT_NOW):
-    products, categories = _load(spark, source_dir, "products", now), _load(spark, source_dir, "category", now)
-    dim = build_dim_products(products, categories, now)
-    return catalog.replace_table(refresh.refresh_category_names(dim, categories, read_feed(spark, source_dir, "category")), "analytics.dim_products")
+def refreshed_category_names(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
+    _refresh(spark, source_dir, ["category"], as_of, now, from_build=True)
+    return warehouse.read(spark, "analytics.dim_products")
 
 
 def refreshed_fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
-    """The fact after all five feeds, refreshed incrementally from the full build."""
-    star = build_star(spark, source_dir, as_of, now)
-    feeds = {t: read_feed(spark, source_dir, t) for t in FEED_NAMES}
-    raw = star.raw
-    final_orders = cut_lineage(apply_changes(raw["orders"], feeds["orders"], "orders")[0])
-    final_items = cut_lineage(apply_changes(raw["order_items"], feeds["order_items"], "order_items")[0])
-    dim_c = cut_lineage(refresh.refresh_dim_customers(star.dim_customers, feeds["customers"], as_of))
-    dim_p = cut_lineage(refresh.refresh_dim_products(star.dim_products, raw["products"], feeds["products"],
-                                                     raw["category"], feeds["category"], now))
-    merged = refresh.refresh_fact_sales(star.fact_sales, raw["orders"], raw["order_items"], final_orders, final_items,
-                                        feeds["orders"], feeds["order_items"], star.dim_customers, dim_c,
-                                        star.dim_products, dim_p)
-    return catalog.replace_table(merged, "analytics.fact_sales")
+    """The fact after all five feeds."""
+    _refresh(spark, source_dir, FEED_NAMES, as_of, now)
+    return warehouse.read(spark, "analytics.fact_sales")
 
 
 def unmatched_sales_lines(spark, source_dir):
@@ -405,13 +381,12 @@ def _feed_paths(source_dir, tables):
 
 
 def continuous_star_refresh(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW, root=None):
-    """Stream all five feeds into the raw tables, dimensions and fact (one
+    """Stream all five feeds into the stored raw tables, dimensions and fact (one
     run over everything delivered) and return the refreshed fact."""
     root = root or _run_root(spark, "continuous_star_refresh")
-    star = build_star(spark, source_dir, as_of, now)
-    streaming_jobs.run_continuous_refresh(spark, star, _feed_paths(source_dir, FEED_NAMES), root, as_of, now,
-                                          trigger={"availableNow": True})
-    return streaming_jobs.current_table(spark, root, "fact_sales")
+    warehouse.ensure_star(spark, source_dir, as_of, now)
+    streaming_jobs.run_continuous_refresh(spark, _feed_paths(source_dir, FEED_NAMES), root, as_of, now, trigger={"availableNow": True})
+    return warehouse.read(spark, "analytics.fact_sales")
 
 
 def feed_change_counts(spark, source_dir, root=None):

@@ -1,152 +1,11 @@
-"""Keeping the star current from change feeds.
-
-Raw tables take their feed as an upsert and delete by id. The dimensions are
-then merged: existing ids keep their surrogate key, new ids get keys above
-every key issued so far, and only rows a change touched are recomputed. The
-fact is merged last: every line whose item or order changed, or whose
-customer or product has just arrived, is recomputed from the final raw
-tables and the refreshed dimensions; other lines keep their values (names
-and costs as of their last write).
-"""
+"""Order lines that cannot enter the sales fact, and why."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.functions import rules
-from retailstar.operators.changes import apply_resolved, assemble_changes, resolve_changes, resolved_state
 from retailstar import scratch
-from retailstar.operators.keys import continue_keys, max_key
-from retailstar.plans.star import customer_attributes, product_attributes, sales_lines, timestamp_col
-from retailstar.schemas import (DIM_CUSTOMERS_COLUMNS, DIM_PRODUCTS_COLUMNS, FACT_SALES_COLUMNS, RAW_TABLES)
-
-
-def final_categories(categories: DataFrame, feed_categories: DataFrame) -> DataFrame:
-    """category_id and cleaned name after the category feed."""
-    resolved = resolve_changes(assemble_changes(feed_categories, "category"))
-    final = apply_resolved(categories, resolved, RAW_TABLES["category"].column_names)
-    return final.select(F.col("id").alias("category_id"),
-                        rules.clean_category_name(F.col("category_name")).alias("category_name"))
-
-
-def refresh_category_names(dim_products: DataFrame, categories: DataFrame, feed_categories: DataFrame) -> DataFrame:
-    """Carry category renames, additions and deletions into the product
-    dimension's category names; rows are neither added nor removed."""
-    names = scratch.written(final_categories(categories, feed_categories).withColumnRenamed("category_name", "_name"), "side")
-    joined = dim_products.join(names, "category_id", "left")
-    return joined.withColumn("category_name", F.col("_name")).select(*DIM_PRODUCTS_COLUMNS)
-
-
-def _touched(feed: DataFrame, table: str) -> DataFrame:
-    return resolved_state(resolve_changes(assemble_changes(feed, table)))
-
-
-def refresh_dim_customers(dim: DataFrame, feed_customers: DataFrame, as_of: dt.date | Column | None) -> DataFrame:
-    """Merge customer changes: delete, update in place keeping the key,
-    insert with new keys above the largest issued key."""
-    state = scratch.written(_touched(feed_customers, "customers"), "side")
-    present = dim.select(F.col("customer_id").alias("id"), "customer_key").join(state, "id")
-    # A decided change fixes the final image; an INSERT-only id keeps its dimension row if present.
-    rewrite = present.where(F.col("decided") & F.col("final_img").isNotNull())
-    absent_new = state.join(dim.select(F.col("customer_id").alias("id")), "id", "left_anti").where(
-        F.col("final_img").isNotNull())
-    drop_ids = state.where(F.col("decided")).select(F.col("id").alias("customer_id"))
-    untouched = dim.join(drop_ids, "customer_id", "left_anti")
-    rewritten = customer_attributes(rewrite.select("customer_key", "final_img.*"), as_of).join(
-        rewrite.select(F.col("id").alias("customer_id"), "customer_key"), "customer_id")
-    top = max_key(dim, "customer_key")
-    inserted = continue_keys(customer_attributes(absent_new.select("final_img.*"), as_of), top,
-                             ["customer_id"], "customer_key")
-    return (untouched.select(*DIM_CUSTOMERS_COLUMNS)
-            .unionByName(rewritten.select(*DIM_CUSTOMERS_COLUMNS))
-            .unionByName(inserted.select(*DIM_CUSTOMERS_COLUMNS)))
-
-
-def refresh_dim_products(dim: DataFrame, products: DataFrame, feed_products: DataFrame, categories: DataFrame,
-                         feed_categories: DataFrame, now: dt.datetime | Column | None) -> DataFrame:
-    """Merge product and category changes into the product dimension.
-
-    Rows a product change actually added or replaced are rebuilt, keeping
-    products whose category is missing (with a NULL name); other dimension
-    rows get the final category names; deleted products leave.
-    """
-    names = final_categories(categories, feed_categories)
-    state = scratch.written(_touched(feed_products, "products"), "side")
-    in_raw = products.select("id").join(state.select("id"), "id", "left_semi")
-    # Written: decided and present, or INSERT-only ids that were absent from the raw table.
-    written = (state.where(F.col("decided") & F.col("final_img").isNotNull())
-               .unionByName(state.where(~F.col("decided")).join(in_raw, "id", "left_anti")))
-    removed = state.where(F.col("decided")).select(F.col("id").alias("product_id"))
-    stamp = timestamp_col(now)
-    kept = refresh_category_names(dim.join(removed, "product_id", "left_anti"), categories, feed_categories)
-    old_names = dim.select("product_id", F.col("category_name").alias("_old"))
-    kept = (kept.join(old_names, "product_id", "left")
-            .withColumn("dim_products_updated",
-                        F.when(F.col("_old").eqNullSafe(F.col("category_name")), F.col("dim_products_updated"))
-                         .otherwise(stamp)))
-    rebuilt = product_attributes(written.select("final_img.*"), names, now, how="left")
-    keys = dim.select("product_id", "product_key")
-    with_old = rebuilt.join(keys, "product_id", "left")
-    top = max_key(dim, "product_key")
-    fresh = continue_keys(with_old.where(F.col("product_key").isNull()).drop("product_key"), top,
-                          ["product_id"], "product_key")
-    return (kept.select(*DIM_PRODUCTS_COLUMNS)
-            .unionByName(with_old.where(F.col("product_key").isNotNull()).select(*DIM_PRODUCTS_COLUMNS))
-            .unionByName(fresh.select(*DIM_PRODUCTS_COLUMNS)))
-
-
-def refresh_fact_sales(fact: DataFrame, orders: DataFrame, items: DataFrame, final_orders: DataFrame,
-                       final_items: DataFrame, feed_orders: DataFrame, feed_items: DataFrame,
-                       dim_c_before: DataFrame, dim_c_after: DataFrame, dim_p_before: DataFrame,
-                       dim_p_after: DataFrame, top: int | None = None) -> DataFrame:
-    """Merge order and order-line changes into the fact.
-
-    Affected lines: items with a change, lines of orders with a change,
-    lines whose customer or product is new in the refreshed dimensions (lines
-    that were waiting for them) and lines whose customer or product left
-    them. They are removed and rebuilt from the final tables; those that
-    still join keep their sales_key, new ones get keys above ``top``, the
-    largest key ever issued (by default the largest in ``fact``). The fact thus never depends on how changes were batched.
-    """
-    item_ids = _touched(feed_items, "order_items").select("id")
-    order_ids = _touched(feed_orders, "orders").select(F.col("id").alias("order_id"))
-    new_customers = dim_c_after.select("customer_id").join(dim_c_before.select("customer_id"), "customer_id", "left_anti")
-    new_products = dim_p_after.select("product_id").join(dim_p_before.select("product_id"), "product_id", "left_anti")
-    orders_of_new_customers = final_orders.select(F.col("id").alias("order_id"), "customer_id").join(
-        scratch.written(new_customers, "side"), "customer_id", "left_semi").select("order_id")
-    affected_orders = scratch.written(order_ids.unionByName(orders_of_new_customers).distinct(), "side")
-    affected_items = scratch.written(item_ids.distinct(), "side")
-    small_new_products = scratch.written(new_products, "side")
-
-    lines = (final_items.join(affected_items, "id", "left_semi")
-             .unionByName(final_items.join(affected_orders, "order_id", "left_semi"))
-             .unionByName(final_items.join(small_new_products, "product_id", "left_semi"))
-             .dropDuplicates(["id"]))
-    rebuilt = sales_lines(final_orders, lines, dim_c_after, dim_p_after)
-
-    gone_customers = scratch.written(dim_c_before.select("customer_key").join(
-        dim_c_after.select("customer_key"), "customer_key", "left_anti"), "side")
-    gone_products = scratch.written(dim_p_before.select("product_id").join(
-        dim_p_after.select("product_id"), "product_id", "left_anti"), "side")
-    stale = (fact.join(affected_items.withColumnRenamed("id", "order_items_id"), "order_items_id", "left_semi")
-             .unionByName(fact.join(affected_orders, "order_id", "left_semi"))
-             .unionByName(fact.join(gone_customers, "customer_key", "left_semi"))
-             .unionByName(fact.join(gone_products, "product_id", "left_semi"))
-             .select("order_id", "order_items_id", "sales_key").distinct())
-    old_keys = stale.unionByName(fact.join(rebuilt.select("order_id", "order_items_id"),
-                                           ["order_id", "order_items_id"], "left_semi")
-                                 .select("order_id", "order_items_id", "sales_key")).distinct()
-    kept = fact.join(old_keys.select("order_id", "order_items_id"), ["order_id", "order_items_id"], "left_anti")
-    keyed = rebuilt.join(old_keys, ["order_id", "order_items_id"], "left")
-    top = max_key(fact, "sales_key") if top is None else top
-    fresh = continue_keys(keyed.where(F.col("sales_key").isNull()).drop("sales_key"), top,
-                          ["order_id", "order_items_id"], "sales_key")
-    return (kept.select(*FACT_SALES_COLUMNS)
-            .unionByName(keyed.where(F.col("sales_key").isNotNull()).select(*FACT_SALES_COLUMNS))
-            .unionByName(fresh.select(*FACT_SALES_COLUMNS)))
 
 
 def unmatched_sales_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,

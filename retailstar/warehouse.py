@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +64,14 @@ def read(spark: SparkSession, name: str) -> DataFrame:
     return catalog.stored(spark, name)
 
 
+def at_once(steps: dict[str, Callable]) -> dict:
+    """Results of steps that don't depend on each other. Each is a few Spark jobs,
+    so together they leave fewer cores waiting."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        started = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: step.result() for name, step in started.items()}
+
+
 # --- storing a delivery ----------------------------------------------------------
 
 def delivery_id(spark: SparkSession, source_dir: str, table: str) -> str:
@@ -75,8 +85,9 @@ def store_raw(spark: SparkSession, source_dir: str, table: str, now: dt.datetime
     """Replace a raw table that has a change feed, and its quarantine, by a delivery."""
     result = read_and_load(spark, source_dir, table, now, keep=True)
     catalog.replace_table(result.quarantine, f"raw.{table}_quarantine")
-    largest = read_source(spark, f"{source_dir.rstrip('/')}/{SOURCE_NAMES[table]}.parquet").agg(F.max("id").cast("bigint")).first()[0]
-    rows = catalog.store_in_buckets(result.accepted, f"raw.{table}", "id", catalog.bucket_width(largest),
+    source = read_source(spark, f"{source_dir.rstrip('/')}/{SOURCE_NAMES[table]}.parquet")
+    ids = source.agg(F.min("id").cast("bigint"), F.max("id").cast("bigint")).first()
+    rows = catalog.store_in_buckets(result.accepted, f"raw.{table}", "id", catalog.bucket_width(*ids),
                                     delivery=delivery_id(spark, source_dir, table), load=uuid.uuid4().hex, refreshed="no")
     result.release()
     return rows
@@ -91,17 +102,22 @@ def store_star(spark: SparkSession, as_of: dt.date | None, now: dt.datetime | No
     """Build both dimensions and the fact from the stored raw tables and replace
     them together, so that the fact never points to keys of an older dimension."""
     raw = {t: read(spark, f"raw.{t}") for t in FEED_NAMES}
-    build = {
-        "analytics.dim_customers": lambda: build_dim_customers(raw["customers"], as_of),
-        "analytics.dim_products": lambda: build_dim_products(raw["products"], raw["category"], now),
-        "analytics.fact_sales": lambda: build_fact_sales(raw["orders"], raw["order_items"], read(spark, "analytics.dim_customers"),
-                                                         read(spark, "analytics.dim_products")),
-    }
     loads = " ".join(catalog.properties(spark, f"raw.{t}")["load"] for t in FEED_NAMES)
-    for name, table in KEYED.items():
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table = KEYED[name]
         width = int(catalog.properties(spark, f"raw.{table.source}")["width"])
-        rows = catalog.store_in_buckets(build[name](), name, table.id, width, loads=loads, as_of=as_of, refreshed="no", built=uuid.uuid4().hex)
-        catalog.note(spark, name, issued=rows.agg(F.max(table.key)).first()[0] or 0)
+        kept = catalog.store_in_buckets(rows, name, table.id, width, loads=loads, as_of=as_of, refreshed="no", built=uuid.uuid4().hex)
+        catalog.note(spark, name, issued=kept.agg(F.max(table.key)).first()[0] or 0)
+        return kept
+
+    dims = at_once({
+        "customers": lambda: store("analytics.dim_customers", build_dim_customers(raw["customers"], as_of)),
+        "products": lambda: store("analytics.dim_products", build_dim_products(raw["products"], raw["category"], now))})
+    store("analytics.fact_sales", build_fact_sales(raw["orders"], raw["order_items"], dims["customers"], dims["products"]))
+    if not spark.catalog.tableExists(RETIRED_KEYS):
+        none = spark.createDataFrame([], "id long, key long, built string, refresh string, bucket long")
+        catalog.append_rows(none, RETIRED_KEYS, ["built", "refresh", "bucket"])
 
 
 def holds_star(spark: SparkSession, source_dir: str, as_of: dt.date | None, refreshed: bool) -> bool:
@@ -119,8 +135,7 @@ def ensure_star(spark: SparkSession, source_dir: str, as_of: dt.date | None, now
     """Store a delivery and its star unless the warehouse holds them. ``refreshed``
     also accepts one that changes were merged into."""
     if not holds_star(spark, source_dir, as_of, refreshed):
-        for table in FEED_NAMES:
-            store_raw(spark, source_dir, table, now)
+        at_once({t: lambda t=t: store_raw(spark, source_dir, t, now) for t in FEED_NAMES})
         store_star(spark, as_of, now)
 
 
@@ -184,12 +199,10 @@ def merge_rows(spark: SparkSession, name: str, rows: DataFrame, touched: DataFra
     current = catalog.stored(spark, name, buckets)
     ids = touched.select(F.col("id").alias(table.id)).distinct()
     before = current.join(ids, table.id, "left_semi")
-    keys = before.select(table.id, table.key, F.lit(True).alias("present"))
-    if spark.catalog.tableExists(RETIRED_KEYS):
-        retired = spark.table(RETIRED_KEYS).where((F.col("built") == about["built"]) & F.col("bucket").isin(buckets))
-        retired = retired.select(F.col("id").alias(table.id), F.col("key").alias(table.key), F.lit(False).alias("present"))
-        keys = keys.unionByName(retired.join(ids, table.id, "left_semi")).groupBy(table.id).agg(
-            F.max(table.key).alias(table.key), F.max("present").alias("present"))
+    retired = (spark.table(RETIRED_KEYS).where((F.col("built") == about["built"]) & F.col("bucket").isin(buckets))
+               .select(F.col("id").alias(table.id), F.col("key").alias(table.key), F.lit(False).alias("present")))
+    keys = (before.select(table.id, table.key, F.lit(True).alias("present")).unionByName(retired.join(ids, table.id, "left_semi"))
+            .groupBy(table.id).agg(F.max(table.key).alias(table.key), F.max("present").alias("present")))
     # One row per touched id that is or was there: its new row (null if gone) and its key.
     packed = rows.select(F.col(table.id), F.struct(*[c for c in table.columns if c != table.key]).alias("row"))
     merged = written(packed.join(keys, table.id, "full"), "merged")
@@ -278,11 +291,12 @@ def refresh(spark: SparkSession, feeds: dict[str, DataFrame], as_of: dt.date | N
     rows again changes nothing, so a refresh that failed is simply repeated.
     """
     name = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    touched = {table: merge_feed(spark, table, feed, name) for table, feed in feeds.items()}
-    moved_customers = moved_products = None
+    touched = at_once({t: lambda t=t, feed=feed: merge_feed(spark, t, feed, name) for t, feed in feeds.items()})
+    steps = {}
     if touched.get("customers") is not None:
-        moved_customers = refresh_customers(spark, touched["customers"], as_of, name)
+        steps["customers"] = lambda: refresh_customers(spark, touched["customers"], as_of, name)
     if touched.get("products") is not None or touched.get("category") is not None:
-        moved_products = refresh_products(spark, touched.get("products"), now, name)
-    refresh_sales(spark, touched, moved_customers, moved_products, name)
+        steps["products"] = lambda: refresh_products(spark, touched.get("products"), now, name)
+    moved = at_once(steps)
+    refresh_sales(spark, touched, moved.get("customers"), moved.get("products"), name)
     return name
