@@ -131,13 +131,16 @@ def stored(spark: SparkSession, name: str, buckets: list[int] | None = None) ->
     return (table if buckets is None else table.where(F.col("bucket").isin(buckets))).drop("bucket")
 
 
-def replace_buckets(df: DataFrame, name: str, key: str, buckets: list[int]) -> dict[int, str | None]:
-    """Replace some ``buckets`` of table ``name`` by the rows ``df``, which belong
-    there. Returns the folder that each bucket had before."""
+def bucket_folders(spark: SparkSession, name: str, buckets: list[int]) -> dict[int, str | None]:
+    """The folder that each of these buckets has now; None where it has no rows."""
+    files = spark.table(name).where(F.col("bucket").isin(buckets)).inputFiles()
+    folders = {int(f.rsplit("/", 2)[1].split("=")[1]): f.rsplit("/", 1)[0] for f in files}
+    return {b: folders.get(b) for b in buckets}
+
+
+def replace_buckets(df: DataFrame, name: str, key: str, buckets: list[int]) -> None:
+    """Replace some ``buckets`` of table ``name`` by the rows ``df``, which belong there."""
     spark = df.sparkSession
     width = int(properties(spark, name)["width"])
-    files = spark.table(name).where(F.col("bucket").isin(buckets)).inputFiles()
-    before = {int(f.rsplit("/", 2)[1].split("=")[1]): f.rsplit("/", 1)[0] for f in files}
     folders = _write_buckets(with_bucket(df, key, width), new_version(spark, name))
     point_buckets(spark, name, folders, set(buckets) - folders.keys())
-    return {b: before.get(b) for b in buckets}

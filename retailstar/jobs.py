@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailstar import catalog, warehouse
+from retailstar import catalog, operations, warehouse
 from retailstar.operators.changes import apply_changes, capture_changes, net_changes
-from retailstar.plans import analytics, models, quality, refresh, reports
+from retailstar.operators import quality as quality_checks
+from retailstar.plans import analytics, baskets, history, models, quality, refresh, reports
 from retailstar.plans.star import build_dim_products, build_star, RAW_ORDER
 from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
-from retailstar.scratch import new_folder
+from retailstar.scratch import new_folder, written
 from retailstar.sources.feeds import feed_path, read_feed
 from retailstar.streaming import jobs as streaming_jobs
 from retailstar.sources.raw import read_and_load, read_source
@@ -130,9 +132,9 @@ def run_full_build(spark: SparkSession, source_dir: str, as_of: dt.date = SNAPSH
     catalog.create_layers(spark)
     raw = warehouse.at_once({t: lambda t=t: _load_table(spark, source_dir, t, now) for t in RAW_ORDER})
     warehouse.store_star(spark, as_of, now)
-    written = {f"raw.{t}": rows for t, rows in raw.items()} | {name: warehouse.read(spark, name) for name in warehouse.KEYED}
-    written |= {f"reports.{view}": reports.publish(spark, view, as_of) for view in reports.VIEWS}
-    counts = warehouse.at_once({name: rows.count for name, rows in written.items()})
+    stored = {f"raw.{t}": rows for t, rows in raw.items()} | {name: warehouse.read(spark, name) for name in warehouse.KEYED}
+    stored |= {f"reports.{view}": reports.publish(spark, view, as_of) for view in reports.VIEWS}
+    counts = warehouse.at_once({name: rows.count for name, rows in stored.items()})
     return spark.createDataFrame(list(counts.items()), "object_name string, row_count long")
 
 
@@ -240,6 +242,21 @@ def heavy_hitter_products(spark, source_dir):
     return analytics.heavy_hitter_products(_star(spark, source_dir).fact_sales)
 
 
+def product_pairs(spark, source_dir, min_orders: int = 20):
+    """Products bought together in at least ``min_orders`` orders."""
+    return baskets.product_pairs(_star(spark, source_dir).fact_sales, min_orders)
+
+
+def recommend_products(spark, source_dir, k: int = 10):
+    """``k`` products for each buying customer that they have not bought yet."""
+    return baskets.recommend_products(_star(spark, source_dir).fact_sales, k)
+
+
+def customer_identities(spark, source_dir, now=SNAPSHOT_NOW):
+    """The person behind each customer id."""
+    return analytics.customer_identities(_load(spark, source_dir, "customers", now))
+
+
 def order_payment_status(spark, source_dir, now=SNAPSHOT_NOW):
     return analytics.order_payment_status(_load(spark, source_dir, "orders", now),
                                           _load(spark, source_dir, "payments", now))
@@ -364,6 +381,48 @@ def refreshed_fact_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_N
     return warehouse.read(spark, "analytics.fact_sales")
 
 
+def _merged_history(spark, source_dir, table):
+    """Merge a feed into its stored raw table and return all changes to it."""
+    _merge_changes(spark, source_dir, table)
+    return warehouse.change_history(spark, table)
+
+
+def product_history(spark, source_dir):
+    """Every product's past names, categories and prices, stored as a table."""
+    changes = _merged_history(spark, source_dir, "products")
+    return catalog.replace_table(history.product_history(changes, warehouse.read(spark, "raw.products")), "analytics.product_history")
+
+
+def rejected_feed_changes(spark, source_dir):
+    """Every change that could not be applied to a raw table, with the reason. Its
+    feed rows are kept in ``raw.<table>_unapplied``."""
+    def rejected(table):
+        changes = _merged_history(spark, source_dir, table)
+        found = written(history.unapplied_changes(changes, table), "rejected")
+        catalog.replace_table(changes.drop("reason").join(found, ["id", "change_seq"]), f"raw.{table}_unapplied")
+        return found.select(F.lit(FEED_NAMES[table]).alias("feed"), "id", "change_seq", "reason")
+
+    return quality_checks.union_all(list(warehouse.at_once({t: lambda t=t: rejected(t) for t in FEED_NAMES}).values()))
+
+
+def incremental_refresh_timing(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
+    """One refresh from all feeds over the freshly stored star, with its time."""
+    warehouse.ensure_star(spark, source_dir, as_of, now)
+    return operations.timed_refresh(spark, {t: read_feed(spark, source_dir, t) for t in FEED_NAMES}, as_of, now)
+
+
+def restate_monthly_sales(spark, source_dir, as_of=SNAPSHOT_AS_OF, now=SNAPSHOT_NOW):
+    """The sales of each month before and after the feeds and a rebuild."""
+    warehouse.ensure_star(spark, source_dir, as_of, now)
+    return operations.restate_sales(spark, {t: read_feed(spark, source_dir, t) for t in FEED_NAMES}, as_of, now)
+
+
+def update_customer_bands(spark, source_dir, new_date=SNAPSHOT_AS_OF, days=30, now=SNAPSHOT_NOW):
+    """Customers whose band changes when the dimension moves on by ``days`` to ``new_date``."""
+    warehouse.ensure_star(spark, source_dir, new_date - dt.timedelta(days), now)
+    return operations.move_customers_to(spark, new_date)
+
+
 def unmatched_sales_lines(spark, source_dir):
     """Final order lines that cannot enter the fact, with the first missing link."""
     return refresh.unmatched_sales_lines(*(_apply(spark, source_dir, t) for t in

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.money import div_round, percent_round, to_money
+from retailstar.operators.components import components
 from retailstar.operators.keys import dense_keys
 from retailstar.plans.star import date_col
+from retailstar.scratch import written
 
 def _month() -> Column:
     """First day of the order date's month."""
@@ -414,14 +416,38 @@ def repeated_reviews(reviews: DataFrame) -> DataFrame:
     return g.where(F.col("copies") > 1).select("customer_id", "product_id", "first_review_id", "copies", "review_ids")
 
 
-def shared_contact_customers(customers: DataFrame) -> DataFrame:
-    """Emails and phone numbers held by several customer ids once case, outer
-    white space (emails) or everything but digits (phones) is ignored."""
+def customer_contacts(customers: DataFrame) -> DataFrame:
+    """``id``, ``contact_type`` and ``contact``: emails without outer white space
+    and in lower case, phone numbers as digits; empty ones are left out."""
     email = F.lower(F.regexp_replace(F.col("email"), _OUTER_WHITE, ""))
     phone = F.regexp_replace(F.col("phone"), "[^0-9]", "")
     contacts = customers.select("id", F.lit("email").alias("contact_type"), email.alias("contact")).unionByName(
         customers.select("id", F.lit("phone").alias("contact_type"), phone.alias("contact")))
-    contacts = contacts.where(F.col("contact").isNotNull() & (F.col("contact") != "")).distinct()
+    return contacts.where(F.col("contact").isNotNull() & (F.col("contact") != "")).distinct()
+
+
+def customer_identities(customers: DataFrame) -> DataFrame:
+    """Which customer ids are one person: ``customer_id``, ``person_id`` (the
+    smallest id of the person) and ``person_ids`` (how many there are).
+
+    Ids that share a contact are each linked to the smallest of them, never to
+    one another, so a contact that very many ids share costs one link per id.
+    """
+    contacts = written(customer_contacts(customers), "contacts")
+    shared = (contacts.groupBy("contact_type", "contact").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("ids"))
+              .where("ids > 1").drop("ids"))
+    links = contacts.join(shared, ["contact_type", "contact"]).select(F.col("id").alias("a"), "b")
+    people = written(components(links), "people")
+    sizes = people.groupBy("component").agg(F.count(F.lit(1)).alias("person_ids"))
+    linked = people.join(sizes, "component").select("id", F.col("component").alias("person_id"), "person_ids")
+    return customers.select("id").join(linked, "id", "left").select(
+        F.col("id").alias("customer_id"), F.coalesce("person_id", "id").alias("person_id"), F.coalesce("person_ids", F.lit(1)).alias("person_ids"))
+
+
+def shared_contact_customers(customers: DataFrame) -> DataFrame:
+    """Emails and phone numbers held by several customer ids once case, outer
+    white space (emails) or everything but digits (phones) is ignored."""
+    contacts = customer_contacts(customers)
     g = contacts.groupBy("contact_type", "contact").agg(
         F.count(F.lit(1)).alias("customers"), F.array_sort(F.collect_list("id")).alias("customer_ids"))
     return g.where(F.col("customers") > 1)

@@ -12,8 +12,11 @@ tables right. Rows that break a load rule stay there too, with the reason, and
 ``raw.<table>_rejected_changes`` shows them.
 
 A surrogate key is never given to a second id: the highest one issued is noted
-with the table before new keys are used, and ``analytics.retired_keys`` holds
-the keys of rows that left, for the case that they return.
+with the table before new keys are used, and ``<table>_retired_keys`` holds the
+keys of rows that left, for the case that they return.
+
+``<table>_versions`` notes where the buckets lay that a refresh replaced, so that
+:func:`roll_back` can undo it.
 """
 
 from __future__ import annotations
@@ -38,7 +41,6 @@ from retailstar.sources.raw import read_and_load, read_source
 
 #: Place of an id's loaded row in its history: before every change.
 LOADED = -2 ** 63
-RETIRED_KEYS = "analytics.retired_keys"
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def store_raw(spark: SparkSession, source_dir: str, table: str, now: dt.datetime
     source = read_source(spark, f"{source_dir.rstrip('/')}/{SOURCE_NAMES[table]}.parquet")
     ids = source.agg(F.min("id").cast("bigint"), F.max("id").cast("bigint")).first()
     rows = catalog.store_in_buckets(result.accepted, f"raw.{table}", "id", catalog.bucket_width(*ids),
-                                    delivery=delivery_id(spark, source_dir, table), load=uuid.uuid4().hex, refreshed="no")
+                                    delivery=delivery_id(spark, source_dir, table), load=uuid.uuid4().hex, refreshed="no", undone="")
     result.release()
     return rows
 
@@ -108,16 +110,16 @@ def store_star(spark: SparkSession, as_of: dt.date | None, now: dt.datetime | No
         table = KEYED[name]
         width = int(catalog.properties(spark, f"raw.{table.source}")["width"])
         kept = catalog.store_in_buckets(rows, name, table.id, width, loads=loads, as_of=as_of, refreshed="no", built=uuid.uuid4().hex)
-        catalog.note(spark, name, issued=kept.agg(F.max(table.key)).first()[0] or 0)
+        catalog.note(spark, name, issued=kept.agg(F.max(table.key)).first()[0] or 0, undone="")
+        if not spark.catalog.tableExists(f"{name}_retired_keys"):
+            none = spark.createDataFrame([], "id long, key long, built string, refresh string, bucket long")
+            catalog.append_rows(none, f"{name}_retired_keys", ["built", "refresh", "bucket"])
         return kept
 
     dims = at_once({
         "customers": lambda: store("analytics.dim_customers", build_dim_customers(raw["customers"], as_of)),
         "products": lambda: store("analytics.dim_products", build_dim_products(raw["products"], raw["category"], now))})
     store("analytics.fact_sales", build_fact_sales(raw["orders"], raw["order_items"], dims["customers"], dims["products"]))
-    if not spark.catalog.tableExists(RETIRED_KEYS):
-        none = spark.createDataFrame([], "id long, key long, built string, refresh string, bucket long")
-        catalog.append_rows(none, RETIRED_KEYS, ["built", "refresh", "bucket"])
 
 
 def holds_star(spark: SparkSession, source_dir: str, as_of: dt.date | None, refreshed: bool) -> bool:
@@ -149,8 +151,8 @@ def _buckets(ids: DataFrame, width: int) -> list[int]:
 def change_history(spark: SparkSession, table: str, buckets: list[int] | None = None) -> DataFrame:
     """All feed rows merged into a raw table since it was loaded, copies once, and
     the loaded row of each id among them, as an INSERT at :data:`LOADED`."""
-    name = f"raw.{table}_changes"
-    rows = spark.table(name).where(F.col("load") == catalog.properties(spark, f"raw.{table}")["load"])
+    about = catalog.properties(spark, f"raw.{table}")
+    rows = spark.table(f"raw.{table}_changes").where((F.col("load") == about["load"]) & ~F.col("refresh").isin(about["undone"].split()))
     if buckets is not None:
         rows = rows.where(F.col("bucket").isin(buckets))
     return rows.drop("load", "refresh", "bucket").dropDuplicates(["change_seq", "id", "stream_action"])
@@ -186,8 +188,13 @@ def merge_feed(spark: SparkSession, table: str, feed: DataFrame, refresh: str) -
 
 
 def _replace(spark: SparkSession, name: str, key: str, rows: DataFrame, buckets: list[int], refresh: str) -> None:
-    catalog.replace_buckets(rows, name, key, buckets)
+    """Replace buckets of a stored table and note where the old ones lie."""
+    before = catalog.properties(spark, name)["refreshed"]
+    old = [(bucket, folder, before, refresh) for bucket, folder in catalog.bucket_folders(spark, name, buckets).items()]
+    if before != refresh:  # otherwise a refresh goes on that has noted the first state already
+        catalog.append_rows(spark.createDataFrame(old, "bucket long, folder string, before string, refresh string"), f"{name}_versions", ["refresh"])
     catalog.note(spark, name, refreshed=refresh)
+    catalog.replace_buckets(rows, name, key, buckets)
 
 
 def merge_rows(spark: SparkSession, name: str, rows: DataFrame, touched: DataFrame, refresh: str) -> DataFrame:
@@ -199,7 +206,8 @@ def merge_rows(spark: SparkSession, name: str, rows: DataFrame, touched: DataFra
     current = catalog.stored(spark, name, buckets)
     ids = touched.select(F.col("id").alias(table.id)).distinct()
     before = current.join(ids, table.id, "left_semi")
-    retired = (spark.table(RETIRED_KEYS).where((F.col("built") == about["built"]) & F.col("bucket").isin(buckets))
+    retired = (spark.table(f"{name}_retired_keys").where((F.col("built") == about["built"]) & F.col("bucket").isin(buckets)
+                                                             & ~F.col("refresh").isin(about["undone"].split()))
                .select(F.col("id").alias(table.id), F.col("key").alias(table.key), F.lit(False).alias("present")))
     keys = (before.select(table.id, table.key, F.lit(True).alias("present")).unionByName(retired.join(ids, table.id, "left_semi"))
             .groupBy(table.id).agg(F.max(table.key).alias(table.key), F.max("present").alias("present")))
@@ -217,7 +225,7 @@ def merge_rows(spark: SparkSession, name: str, rows: DataFrame, touched: DataFra
     gone = merged.where("row is null and present").select(F.lit(about["built"]).alias("built"), F.lit(refresh).alias("refresh"),
                                                           F.expr(f"{table.id} div {about['width']}").alias("bucket"),
                                                           F.col(table.id).alias("id"), F.col(table.key).alias("key"))
-    catalog.append_rows(gone, RETIRED_KEYS, ["built", "refresh", "bucket"])
+    catalog.append_rows(gone, f"{name}_retired_keys", ["built", "refresh", "bucket"])
     if name == "analytics.dim_products":  # a row that stays as it was keeps the time of its last write
         stamp, rest = "dim_products_updated", [c for c in table.columns if c != "dim_products_updated"]
         old = before.select(table.id, F.struct(*rest).alias("old"), F.col(stamp).alias("old_stamp"))
@@ -300,3 +308,17 @@ def refresh(spark: SparkSession, feeds: dict[str, DataFrame], as_of: dt.date | N
     moved = at_once(steps)
     refresh_sales(spark, touched, moved.get("customers"), moved.get("products"), name)
     return name
+
+
+def roll_back(spark: SparkSession, name: str) -> None:
+    """Undo refresh ``name``, the last one, in every stored table: rows and keys
+    are as before, and its feed rows count as never delivered. Keys that it issued
+    stay used. Undoing it twice changes nothing; an earlier refresh cannot be
+    undone while later ones build on it."""
+    about = {table: catalog.properties(spark, table) for table in OBJECTS}
+    if any(name < a["refreshed"] != "no" for a in about.values()):
+        raise ValueError(f"later refreshes build on {name}")
+    for table in [t for t, a in about.items() if a["refreshed"] == name]:
+        old = spark.table(f"{table}_versions").where(F.col("refresh") == name).collect()
+        catalog.point_buckets(spark, table, {r.bucket: r.folder for r in old if r.folder}, {r.bucket for r in old if not r.folder})
+        catalog.note(spark, table, refreshed=old[0].before, undone=f"{about[table]['undone']} {name}".strip())
