@@ -45,18 +45,22 @@ LOADED = -2 ** 63
 
 @dataclass(frozen=True)
 class Keyed:
-    """A table with surrogate keys: its source id, the key and all columns."""
+    """A table with surrogate keys: its source id, the key, all columns and the raw
+    table that its ids come from. ``written`` columns hold values as of a row's last
+    write and stay as they are while its other columns do."""
 
     id: str
     key: str
     columns: list[str]
     source: str
+    written: tuple[str, ...] = ()
 
 
 KEYED = {
     "analytics.dim_customers": Keyed("customer_id", "customer_key", DIM_CUSTOMERS_COLUMNS, "customers"),
-    "analytics.dim_products": Keyed("product_id", "product_key", DIM_PRODUCTS_COLUMNS, "products"),
-    "analytics.fact_sales": Keyed("order_items_id", "sales_key", FACT_SALES_COLUMNS, "order_items"),
+    "analytics.dim_products": Keyed("product_id", "product_key", DIM_PRODUCTS_COLUMNS, "products", ("dim_products_updated",)),
+    "analytics.fact_sales": Keyed("order_items_id", "sales_key", FACT_SALES_COLUMNS, "order_items",
+                                  ("customer_name", "product_name", "cost_amount", "net_profit_amount")),
 }
 OBJECTS = [*(f"raw.{t}" for t in FEED_NAMES), *KEYED]
 
@@ -226,11 +230,12 @@ def merge_rows(spark: SparkSession, name: str, rows: DataFrame, touched: DataFra
                                                           F.expr(f"{table.id} div {about['width']}").alias("bucket"),
                                                           F.col(table.id).alias("id"), F.col(table.key).alias("key"))
     catalog.append_rows(gone, f"{name}_retired_keys", ["built", "refresh", "bucket"])
-    if name == "analytics.dim_products":  # a row that stays as it was keeps the time of its last write
-        stamp, rest = "dim_products_updated", [c for c in table.columns if c != "dim_products_updated"]
-        old = before.select(table.id, F.struct(*rest).alias("old"), F.col(stamp).alias("old_stamp"))
-        kept = kept.join(old, table.id, "left").withColumn(
-            stamp, F.when(F.struct(*rest).eqNullSafe(F.col("old")), F.col("old_stamp")).otherwise(F.col(stamp)))
+    if table.written:
+        rest = F.struct(*[c for c in table.columns if c not in table.written])
+        old = before.select(table.id, rest.alias("old"), F.struct(*table.written).alias("old_written"))
+        same = rest.eqNullSafe(F.col("old"))
+        kept = kept.join(old, table.id, "left").select(
+            *[F.when(same, F.col(f"old_written.{c}")).otherwise(F.col(c)).alias(c) if c in table.written else c for c in table.columns])
     result = current.join(ids, table.id, "left_anti").unionByName(kept.select(*table.columns))
     _replace(spark, name, table.id, result.select(*table.columns), buckets, refresh)
     return merged.where("(row is not null) <> coalesce(present, false)").select(F.col(table.id).alias("id"))

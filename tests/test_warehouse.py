@@ -65,7 +65,8 @@ def test_refreshes_build_on_each_other(spark, scale, monkeypatch):
     start = keys_of(spark)
     # In three parts, the latest changes first, so that the others all arrive late.
     feeds = {t: read_feed(spark, src, t) for t in FEED_NAMES}
-    for low, high in ((30_000, 2 ** 62), (10_000, 30_000), (-1, 10_000)):
+    low, high = feeds["orders"].approxQuantile("change_seq", [0.3, 0.7], 0)
+    for low, high in ((high, 2 ** 62), (low, high), (-1, low)):
         part = {t: f.where((F.col("change_seq") > low) & (F.col("change_seq") <= high)) for t, f in feeds.items()}
         warehouse.refresh(spark, part, AS_OF, LATER)
     check_star(spark, src, start)
@@ -143,3 +144,26 @@ def test_rejected_changes_are_kept(spark, sf001_dir):
     assert warehouse.read(spark, "raw.products").where("id = 9000001").isEmpty()
     kept = spark.table("raw.products_rejected_changes").where("id = 9000001").first()
     assert (kept.reason, kept.product_name) == ("too_long:product_name", "x" * 101)
+
+
+def test_a_refresh_can_be_undone(spark, sf001_dir):
+    jobs.run_full_build(spark, sf001_dir)
+    feeds = {t: read_feed(spark, sf001_dir, t) for t in FEED_NAMES}
+    half = feeds["orders"].approxQuantile("change_seq", [0.5], 0)[0]
+    first = warehouse.refresh(spark, {t: f.where(F.col("change_seq") <= half) for t, f in feeds.items()}, AS_OF, NOW)
+    before, keys = everything(spark), keys_of(spark)
+    later = {t: f.where(F.col("change_seq") > half) for t, f in feeds.items()}
+    last = warehouse.refresh(spark, later, AS_OF, NOW)
+    after, issued = everything(spark), keys_of(spark)
+    assert after != before
+    with pytest.raises(ValueError):
+        warehouse.roll_back(spark, first)
+    for _ in range(2):
+        warehouse.roll_back(spark, last)
+        assert everything(spark) == before
+    warehouse.refresh(spark, later, AS_OF, NOW)
+    raw = [name for name in after if name.startswith("raw.")]
+    assert {n: everything(spark)[n] for n in raw} == {n: after[n] for n in raw}
+    for name, again in keys_of(spark).items():
+        assert again.keys() == issued[name].keys()
+        assert not {again[i] for i in again.keys() - keys[name].keys()} & set(issued[name].values())
