@@ -19,6 +19,10 @@ from retailstar.scratch import written
 WINDOW = 8
 #: Share of a question's windows that a document must have.
 LEAST_SHARE = 0.5
+#: Windows of an item in a row, 50 words of it, that are a copy whatever their share.
+LONG_RUN = 43
+#: Words of the shortest items that are looked for; fewer are ordinary phrases.
+LEAST_WORDS = 4
 #: Literal words that a benchmark window must have; others fit too many texts.
 LEAST_LITERAL = 4
 #: Most benchmark windows that are sent to every executor (16 bytes and a short value each); more are joined by shuffling.
@@ -67,25 +71,54 @@ def _literal_windows(items: DataFrame) -> DataFrame:
     return words.select("item_id", "typed", F.posexplode(starts).alias("at", "i")).where(literal >= LEAST_LITERAL).select("item_id", "at")
 
 
+def exact_leaks(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id`` and ``item_id`` where a document holds all words of an item in a
+    row, numbers and names included; case and punctuation don't count."""
+    def words(text: Column) -> Column:
+        return F.filter(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]++", ""), r"\s+"), lambda w: w != "")
+
+    sought = written(items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
+                     .select("item_id", "words", F.least(F.size("words"), F.lit(WINDOW)).alias("size")), "exact-items")
+    sizes = [r["size"] for r in sought.select("size").distinct().collect()]  # LEAST_WORDS to WINDOW
+    if not sizes:
+        return rows.select("doc_id").limit(0).withColumn("item_id", F.lit(None).cast("bigint"))
+    begins = sent_if_small(sought.withColumn("window", F.xxhash64(F.slice("words", F.lit(1), F.col("size")))).withColumnRenamed("words", "item_words"),
+                           BROADCAST_WINDOWS)
+
+    def windows_of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, F.lit(size))).alias("window")))
+
+    found = F.flatten(F.array(*map(windows_of, sizes)))
+    # The window only proposes a place; there the document must go on as the item does.
+    texts = rows.select("doc_id", words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
+    return (texts.select("doc_id", "words", F.explode(found).alias("w")).join(begins, F.col("w.window") == F.col("window"))
+            .where(F.slice("words", F.col("w.at"), F.size("item_words")) == F.col("item_words")).select("doc_id", "item_id").distinct())
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id`` and ``item_id`` of every document that holds a benchmark item,
     with ``share`` (of the item's windows), ``values_changed`` (placeholders
     that stand for something else than in the item) and ``verbatim``.
 
-    Null and empty texts hold nothing. Items shorter than a window cannot be
-    told from ordinary phrases and are not looked for; equal items are each
-    reported. Repeated rows of a document count once.
+    A document holds an item if it has half of the item's windows, or 50 words of
+    it in a row. Items without a window that tells them from other templates, as
+    short ones and those of numbers, are looked for by their exact words, unless
+    they have fewer than :data:`LEAST_WORDS`. Null and empty texts hold nothing;
+    equal items are each reported. Repeated rows of a document count once.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     items = items.where(F.col("item_id").isNotNull()).distinct()
     sought = windows(items, "item_id").join(_literal_windows(items), ["item_id", "at"]).withColumnRenamed("values", "item_values")
     sought = sought.withColumn("windows", F.count(F.lit(1)).over(Window.partitionBy("item_id"))).withColumnRenamed("at", "item_at")
+    sought = written(sought, "item-windows")
+    plain = items.join(sought.select("item_id").distinct(), "item_id", "left_anti")
     sought = sent_if_small(sought, BROADCAST_WINDOWS)
     rows = id_and_text(docs).where(F.col("doc_id").isNotNull())
     # Values are only compared in documents that have enough of an item's windows.
     enough = (windows(rows, "doc_id", with_values=False).join(sought, "window").groupBy("doc_id", "item_id")
               .agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows"))
-              .where(F.col("n") >= LEAST_SHARE * F.col("windows")).select("doc_id").distinct())
+              .where(F.col("n") >= F.least(LEAST_SHARE * F.col("windows"), F.lit(LONG_RUN))).select("doc_id").distinct())
     found = windows(rows.join(written(enough, "candidates"), "doc_id", "left_semi"), "doc_id").join(sought, "window")
     # Windows at the same distance belong to one occurrence of the item.
     found = found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "windows",
@@ -99,10 +132,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.count(F.when(F.col("low") != F.col("high"), 1)).alias("torn"), F.count("item_value").alias("slots"))
     # Where values were swapped, one that stands for several new ones shows that the text only looks alike.
     whole = occurrence.where((F.col("torn") == 0) | (4 * F.col("changed") <= F.col("slots"))).groupBy("doc_id", "item_id").agg(
-        F.sum("n").alias("n"), F.first("windows").alias("windows"), F.min("changed").alias("values_changed"))
+        F.sum("n").alias("n"), F.max("n").alias("run"), F.first("windows").alias("windows"), F.min("changed").alias("values_changed"))
     share = F.least(F.lit(1.0), F.col("n") / F.col("windows"))
-    return whole.select("doc_id", "item_id", share.alias("share"), "values_changed",
-                        ((share == 1) & (F.col("values_changed") == 0)).alias("verbatim")).where(F.col("share") >= LEAST_SHARE)
+    whole = whole.where((share >= LEAST_SHARE) | (F.col("run") >= LONG_RUN)).select(
+        "doc_id", "item_id", share.alias("share"), "values_changed", ((share == 1) & (F.col("values_changed") == 0)).alias("verbatim"))
+    exact = exact_leaks(rows, plain).select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).cast("bigint").alias("values_changed"),
+                                            F.lit(True).alias("verbatim"))
+    return whole.unionByName(exact)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

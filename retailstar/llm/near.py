@@ -290,6 +290,11 @@ def _links_in_parts(percent: int):
     return run
 
 
+def texts_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` of the documents in ``ids``, so that no other text travels to be compared."""
+    return written(rows.join(written(ids.distinct(), "sought"), "doc_id", "left_semi"), "texts")
+
+
 def remaining_links(rows: DataFrame, trees: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between components of ``linked`` with documents that
     share a region and are alike. No pair of a region is left out: a crowded one
@@ -303,7 +308,7 @@ def remaining_links(rows: DataFrame, trees: DataFrame, linked: DataFrame, percen
         F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other")).alias("part"), "doc_id", "component", "tree", "regions", "sketch")
     still = written(parts.repartition("part").sortWithinPartitions("part")
                     .mapInArrow(_still_apart(least_agreement(percent)), "part bigint, doc_id bigint, component bigint"), "apart")
-    return (still.join(rows, "doc_id").select("part", "component", "text").repartition("part").sortWithinPartitions("part")
+    return (still.join(texts_of(rows, still.select("doc_id")), "doc_id").select("part", "component", "text").repartition("part").sortWithinPartitions("part")
             .mapInArrow(_links_in_parts(percent), "a bigint, b bigint"))
 
 
@@ -323,8 +328,9 @@ smallest id that links lead to, its own included) and ``kept``. Documents are
                    .groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.first("regions").alias("regions"), F.first("sketch").alias("sketch")), "sets")
     trees = written(forest(sets), "forest")
     pairs = written(candidates(trees, percent), "pairs")
-    links = (pairs.join(rows.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(rows.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    texts = texts_of(rows, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    links = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
              .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(percent), "a bigint, b bigint"))
     linked = components(written(links, "links"))
     wider = components(written(remaining_links(rows, trees, linked, percent), "links")).select(F.col("id").alias("part_of"), F.col("component").alias("whole"))

@@ -79,14 +79,18 @@ class Neighbours:
         return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Share of the neighbours' votes for label 1; one half without labels."""
+        """Share of the neighbours' votes for label 1. Labelled texts that are
+        equally similar vote together, so their order does not matter. A text that
+        resembles none, as an empty one, scores 0; without labels all score one half."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         similarity = self.place(shapes(texts)) @ self.vectors.T
         count = min(NEIGHBOURS, len(self.labels))
-        nearest = np.argpartition(-similarity, count - 1, axis=1)[:, :count]
-        votes = np.maximum(np.take_along_axis(similarity, nearest, 1), 1e-3).astype(float) ** SHARPNESS
-        return (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+        last = np.maximum(np.partition(similarity, -count, axis=1)[:, -count, None], 1e-3)
+        text, neighbour = np.nonzero(similarity >= last)
+        votes = similarity[text, neighbour].astype(float) ** SHARPNESS
+        good, every = (np.bincount(text, v, len(texts)) for v in (votes * self.labels[neighbour], votes))
+        return good / np.maximum(every, 1e-300)
 
 
 def fit(docs: DataFrame, labels: DataFrame, held: Column, per_class: int = PER_CLASS) -> Neighbours:
@@ -106,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, held: Column, per_class: int = PER_C
 def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
     """``doc_id`` and ``score`` from 0 to 1 for every document.
 
-    Null and empty texts have no shapes; all neighbours count alike for them.
+    Null and empty texts have nothing that could be good and score 0.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
