@@ -72,8 +72,8 @@ def read(spark: SparkSession, name: str) -> DataFrame:
 
 def at_once(steps: dict[str, Callable]) -> dict:
     """Results of steps that don't depend on each other. Each is a few Spark jobs,
-    so together they leave fewer cores waiting."""
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
+    so two at a time leave fewer cores waiting; more would fill the driver with plans."""
+    with ThreadPoolExecutor(2) as pool:
         started = {name: pool.submit(step) for name, step in steps.items()}
         return {name: step.result() for name, step in started.items()}
 
