@@ -1,11 +1,9 @@
 """Loading raw tables: conform to the declared schema, reject rule-breaking
 rows into a quarantine, keep exactly repeated rows once.
 
-Plan shape: one aggregation that drops exact copies (partial aggregation
-collapses copies before the shuffle, so a row loaded many times costs little),
-then a window per id over the distinct rows to find ids held by different
-rows. Rows without an id skip the window, so NULL ids never form one huge
-window partition.
+Plan shape: one aggregation drops exact copies and another counts the rows of
+each id. Both collapse rows before the shuffle, so a row or an id that occurs
+very often costs little; only ids held by different rows are joined back.
 """
 
 from __future__ import annotations
