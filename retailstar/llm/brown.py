@@ -1,15 +1,21 @@
 """Scoring texts with a class-based (Brown) bigram model of the corpus itself.
 
 Every word belongs to a class. The chance of a word is the chance of its class
-after the class before, times the word's share of its class, mixed with the
-word's plain frequency. Exchange clustering finds the classes: words move, one
-after another, to the class where the training text becomes most likely.
-
-Counts cover every training document. The most frequent words move one by one;
-all others move together with the words that end alike, so every word has a
-class while the matrix of neighbour counts keeps one size for any corpus. The
-vocabulary grows with the corpus and is never sent whole to anyone: documents
-are scored in blocks, and each block gets the counts of its own words.
+after the word before, times the word's share of its class, mixed with the
+word's plain frequency. Exchange clustering finds the classes: words move to
+the class where the training text becomes most likely.
+
+It works in two steps. First the most frequent words, and all others grouped by
+how they end, are exchanged one after another; this sorts what a word can
+follow into a fixed number of contexts. Then every word of the corpus moves by
+itself, round after round, to the class whose words follow the same contexts.
+Such a round can run in parallel: tasks only need the small table of classes
+and contexts, and rounds go on as long as they make the training text clearly
+more likely. A rare word leans on the words that end like it, an unseen one relies on them.
+
+Counts cover every training document. The vocabulary grows with the corpus and
+is never sent whole to anyone: documents are scored in blocks, and each block
+gets the counts and classes of its own words.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +33,23 @@ from pyspark.sql import functions as F
 from retailstar.llm.text import id_and_text
 from retailstar.scratch import written
 
-#: Words that move on their own, groups of endings for all other words, and classes.
-FREQUENT, ENDINGS, CLASSES = 767, 256, 64
-#: Rounds of exchange at most; it ends sooner when no word moves.
+#: Most frequent words that tell contexts apart on their own, groups of endings for all other words, and contexts.
+FREQUENT, ENDINGS, CONTEXTS = 767, 256, 64
+UNITS = FREQUENT + ENDINGS
+#: Rounds of exchange for the contexts at most; it ends sooner when none moves.
 ROUNDS = 12
+#: Classes of words.
+CLASSES = 256
+#: The exchange of all words ends when a round adds less than this to the log10 probability of a token.
+LEAST_GAIN = 0.002
+#: Occurrences that the words with the same ending count for in the choice of a word's class.
+ENDING_WEIGHT = 2.0
 #: Weight of the class model against plain word frequency.
 CLASS_WEIGHT = 0.9
 #: Characters of text that are scored together.
 BLOCK_CHARS = 8_000_000
-#: Distinct words that a task counts before it passes them on.
-COUNTED = 400_000
+#: Distinct words that a task counts before it passes them on, and tokens or neighbours.
+COUNTED, HELD = 400_000, 4_000_000
 #: The token after the last word of every text. No word is empty.
 END = b""
 
@@ -52,17 +65,7 @@ def unit_of(word: bytes, frequent: dict[bytes, int]) -> int:
     return FREQUENT + zlib.crc32(word[-3:]) % ENDINGS if own is None else own
 
 
-@dataclass
-class ClassModel:
-    frequent: dict[bytes, int]
-    classes: np.ndarray  # of each unit
-    follow: np.ndarray  # chance of a class after another
-    inside: np.ndarray  # training tokens in each class
-    tokens: int
-    kinds: int
-
-
-def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
+def exchange(pairs: np.ndarray, classes: int = CONTEXTS, rounds: int = ROUNDS) -> np.ndarray:
     """Classes for units from how often each follows each other.
 
     Starts from the units in order of frequency, dealt out in turn, and moves
@@ -123,69 +126,230 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield batch_of(counts)
 
 
-def _count_pairs(frequent: dict[bytes, int]):
-    units = FREQUENT + ENDINGS
+class _Places(dict):
+    """A number for every word, given out on first sight, and what the word moves with."""
+
+    def __init__(self, frequent: dict[bytes, int]):
+        super().__init__()
+        self.frequent, self.units = frequent, []
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self.units)
+        self.units.append(unit_of(word, self.frequent))
+        return place
+
+
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each code once, in order, with the sum of its counts."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][:len(codes)])
+    return codes[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+
+
+_NEIGHBOURS = "word binary, unit int, before binary, counts binary"
+
+
+def _neighbour_rows(places: _Places, codes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per word the units seen before it and how often, from sorted codes of word and unit."""
+    words, units = list(places), np.array(places.units, np.int32)
+    ends = np.searchsorted(codes, np.arange(1, len(words) + 1) * UNITS)
+    before, counts = (codes % UNITS).astype(np.int16), counts.astype(np.int64)
+    for start in range(0, len(words), 20_000):
+        stop = min(start + 20_000, len(words))
+        offsets = np.r_[ends[start - 1] if start else 0, ends[start:stop]]
+        low, high = offsets[0], offsets[-1]
+
+        def packed(values: np.ndarray) -> pa.Array:
+            at = ((offsets - low) * values.itemsize).astype(np.int32)
+            return pa.Array.from_buffers(pa.binary(), stop - start, [None, pa.py_buffer(at), pa.py_buffer(values[low:high].copy())])
 
+        yield pa.RecordBatch.from_arrays([pa.array(words[start:stop], pa.binary()), pa.array(units[start:stop]), packed(before), packed(counts)],
+                                         ["word", "unit", "before", "counts"])
+
+
+def _count_neighbours(frequent: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        counts = np.zeros(units * units, np.int64)
+        places, texts, held = _Places(frequent), [], 0
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            own = np.concatenate(texts)
+            # Every text closes with the end, which so stands before the next one.
+            codes, counts = np.unique(own * UNITS + np.array(places.units)[np.roll(own, 1)], return_counts=True)
+            return _neighbour_rows(places, codes, counts)
+
         for batch in batches:
             for text in batch.column(1):
-                words = tokens_of(text.as_py())
-                if len(known) > COUNTED:
-                    known = {}
-                known.update((w, unit_of(w, frequent)) for w in set(words).difference(known))
-                own = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                codes, n = np.unique(np.r_[own[-1], own[:-1]] * units + own, return_counts=True)
-                counts[codes] += n
-        found = np.flatnonzero(counts)
-        for part in np.array_split(found, len(found) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(counts[part], pa.int64())], ["pair", "n"])
+                tokens = tokens_of(text.as_py())
+                texts.append(np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens)))
+                held += len(tokens)
+                if held > HELD or len(places) > COUNTED:
+                    yield from passed_on()
+                    places, texts, held = _Places(frequent), [], 0
+        if texts:
+            yield from passed_on()
 
     return run
 
 
-def fit(rows: DataFrame, vocabulary: DataFrame) -> ClassModel:
-    """Learn classes and their transitions from all of ``rows``, given its word counts."""
-    total = vocabulary.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).first()
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {bytes(r["word"]): k for k, r in enumerate(top)}
-    units = FREQUENT + ENDINGS
-    pairs = np.zeros(units * units, np.int64)
-    # At most one number for each pair of units, whatever the corpus.
-    counted = rows.mapInArrow(_count_pairs(frequent), "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs[counted["pair"].to_numpy(int)] = counted["n"].to_numpy(int)
-    pairs = pairs.reshape(units, units)
-    own = exchange(pairs)
-    member = np.eye(CLASSES)[own]
-    between = member.T @ pairs @ member
-    follow = (between + 0.01) / (between + 0.01).sum(axis=1, keepdims=True)
-    return ClassModel(frequent, own, follow, between.sum(axis=0), total["n"] or 0, total["kinds"])
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, unit before and count of every neighbour in a batch."""
+    before = batch.column(batch.schema.get_field_index("before"))
+    lengths = np.fromiter(map(len, before.to_pylist()), np.int64, len(before)) // 2
+    joined = [b"".join(batch.column(batch.schema.get_field_index(c)).to_pylist()) for c in ("before", "counts")]
+    return np.repeat(np.arange(len(before)), lengths), np.frombuffer(joined[0], np.int16).astype(np.int64), np.frombuffer(joined[1], np.int64)
+
+
+def _merge_neighbours(frequent: dict[bytes, int]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _Places(frequent)
+        codes, counts, more, held = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
+        for batch in batches:
+            row, before, n = _flat(batch)
+            own = np.fromiter(map(places.__getitem__, batch.column(0).to_pylist()), np.int64, batch.num_rows)
+            more.append((own[row] * UNITS + before, n))
+            held += len(n)
+            if held > HELD:
+                codes, counts = _summed(*(np.concatenate(c) for c in zip((codes, counts), *more)))
+                more, held = [], 0
+        codes, counts = _summed(*(np.concatenate(c) for c in zip((codes, counts), *more)))
+        yield from _neighbour_rows(places, codes, counts)
+
+    return run
+
+
+def _cells(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    flat = table.ravel()
+    found = np.flatnonzero(flat)
+    for part in np.array_split(found, len(found) // 100_000 + 1):
+        yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(flat[part].astype(np.int64), pa.int64())], ["cell", "n"])
+
+
+def _table(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Sum of the tasks' tables. It has one size for any corpus."""
+    summed = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(shape[0] * shape[1])
+    table[summed["cell"].to_numpy(int)] = summed["n"].to_numpy(float)
+    return table.reshape(shape)
+
+
+def _unit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = np.zeros(UNITS * UNITS, np.int64)
+    for batch in batches:
+        row, before, n = _flat(batch)
+        np.add.at(pairs, before * UNITS + batch.column(1).to_numpy()[row], n)
+    yield from _cells(pairs)
+
+
+@dataclass
+class ClassModel:
+    """What is known of contexts and classes; its size does not depend on the corpus."""
+
+    frequent: dict[bytes, int]
+    #: The context that a word of each unit makes for the next word.
+    context: np.ndarray
+    #: How often, as shares, the words of each unit follow each context.
+    habits: np.ndarray
+    #: How well each context fits each class; none yet before the first round.
+    fits: np.ndarray | None
+    #: Training tokens of each class after each context, with the classes that ``fits`` gives.
+    after: np.ndarray
+
+    def follows(self, batch: pa.RecordBatch) -> np.ndarray:
+        """How often each word of a batch follows each context."""
+        row, before, n = _flat(batch)
+        return np.bincount(row * CONTEXTS + self.context[before], n, batch.num_rows * CONTEXTS).reshape(-1, CONTEXTS)
+
+    def classes(self, batch: pa.RecordBatch, follows: np.ndarray) -> np.ndarray:
+        """The class that fits each word best; of equal ones the first."""
+        units = batch.column(1).to_numpy()
+        if self.fits is None:
+            # Words start with those of their unit's context, dealt into equal parts.
+            parts = CLASSES // CONTEXTS
+            return self.context[units] * parts + np.fromiter(map(zlib.crc32, batch.column(0).to_pylist()), np.int64, len(units)) % parts
+        return ((follows + ENDING_WEIGHT * self.habits[units]) @ self.fits).argmax(axis=1)
+
+    def gained(self) -> float:
+        """What classes after contexts add to the log10 probability of a training token."""
+        share = self.after / max(self.after.sum(), 1)
+        alone = share.sum(axis=1, keepdims=True) * share.sum(axis=0)
+        seen = share > 0
+        return float((share[seen] * np.log10(share[seen] / alone[seen])).sum())
+
+
+def _moved(model: ClassModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        after = np.zeros((CLASSES, CONTEXTS))
+        for batch in batches:
+            follows = model.follows(batch)
+            np.add.at(after, model.classes(batch, follows), follows)
+        yield from _cells(after.T)
+
+    return run
+
+
+def fit(neighbours: DataFrame, frequent: dict[bytes, int]) -> ClassModel:
+    """Learn contexts and classes from the neighbours of every word."""
+    pairs = _table(neighbours.mapInArrow(_unit_pairs, "cell int, n bigint"), (UNITS, UNITS))
+    context = exchange(pairs)
+    habits = pairs.T @ np.eye(CONTEXTS)[context]
+    model = ClassModel(frequent, context, habits / np.maximum(habits.sum(axis=1, keepdims=True), 1), None, np.zeros((CONTEXTS, CLASSES)))
+    best = None
+    while True:
+        after = _table(neighbours.mapInArrow(_moved(model), "cell int, n bigint"), (CONTEXTS, CLASSES))
+        model = replace(model, after=after)
+        gain = model.gained() - best.gained() if best else np.inf
+        if gain > 0:
+            best = model
+        if gain < LEAST_GAIN:
+            return best
+        smooth = after + 0.1
+        model = replace(model, fits=np.log10(smooth / smooth.sum(axis=0)))
+
+
+def _classified(model: ClassModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            follows = model.follows(batch)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(follows.sum(axis=1).astype(np.int64)), pa.array(model.classes(batch, follows).astype(np.int32))],
+                                             ["word", "n", "class"])
+
+    return run
 
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _score_block(model: ClassModel):
+def _score_block(model: ClassModel, kinds: int):
+    inside = model.after.sum(axis=0)
+    total = inside.sum()
+    follow = (model.after + 0.1) / (model.after + 0.1).sum(axis=1, keepdims=True)
+
     def run(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        words = vocabulary.column("word").to_pylist()
-        place = {w: k for k, w in enumerate(words)}
-        count = np.r_[vocabulary.column("n").to_numpy(), 0].astype(float)
-        own = model.classes[[unit_of(w, model.frequent) for w in [*words, END]]]
-        plain = (count + 1) / (model.tokens + model.kinds + 1)
-        share = count / np.maximum(model.inside[own], 1)
-        out = []
-        for doc, text in zip(docs.column("doc_id").to_pylist(), docs.column("text")):
+        places = _Places(model.frequent)
+        for word in vocabulary.column("word").to_pylist():
+            places[word]
+        texts = []
+        for text in docs.column("text"):
             tokens = tokens_of(text.as_py())
-            k = np.fromiter((place.get(w, -1) for w in tokens), np.int64, len(tokens))
-            # An unseen word has a class by its ending, so it still tells what follows.
-            classes = np.array([own[j] if j >= 0 else model.classes[unit_of(w, model.frequent)] for j, w in zip(k.tolist(), tokens)])
-            by_class = model.follow[np.r_[classes[-1], classes[:-1]], classes] * share[k]
-            mixed = CLASS_WEIGHT * by_class + (1 - CLASS_WEIGHT) * plain[k] if model.tokens else plain[k]
-            out.append((doc, len(tokens), int((count[k] > 0).sum()), float(np.log10(plain[k]).sum()), float(np.log10(mixed).sum())))
-        names = [c.split()[0] for c in _SCORES.split(", ")]
-        types = [pa.int64()] * 3 + [pa.float64()] * 2
-        return pa.table([pa.array([r[k] for r in out], t) for k, t in enumerate(types)], names)
+            texts.append(np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens)))
+        unseen = np.zeros(len(places) - len(vocabulary), np.int64)
+        count = np.r_[vocabulary.column("n").to_numpy(), unseen].astype(float)
+        own = np.r_[vocabulary.column("class").to_numpy(), unseen]
+        # An unseen word has a context by its ending, so it still tells what follows.
+        context = model.context[places.units]
+        plain = (count + 1) / (total + kinds + 1)
+        share = CLASS_WEIGHT * count / np.maximum(inside[own], 1)
+
+        token, lengths = np.concatenate(texts), np.fromiter(map(len, texts), np.int64, len(texts))
+        mixed = plain[token]
+        if total:
+            # Every text closes with the end, which so stands before the next one.
+            mixed = follow[context[np.roll(token, 1)], own[token]] * share[token] + (1 - CLASS_WEIGHT) * mixed
+        starts = np.cumsum(lengths) - lengths
+        columns = [lengths, np.add.reduceat((count > 0)[token].astype(np.int64), starts),
+                   np.add.reduceat(np.log10(plain)[token], starts), np.add.reduceat(np.log10(mixed), starts)]
+        return pa.table([docs.column("doc_id"), *map(pa.array, columns)], [c.split()[0] for c in _SCORES.split(", ")])
 
     return run
 
@@ -211,13 +375,20 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
     spark = docs.sparkSession
     rows = id_and_text(docs)
     training = rows.where(~held)
-    vocabulary = written(training.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    model = fit(training, vocabulary)
-
     chars = rows.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0
     blocks = int(max(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // BLOCK_CHARS))
+
+    top = (training.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n"), "word").limit(FREQUENT).collect())
+    frequent = {bytes(r["word"]): k for k, r in enumerate(top)}
+    counted = training.mapInArrow(_count_neighbours(frequent), _NEIGHBOURS).repartition(blocks, "word")
+    neighbours = written(counted.mapInArrow(_merge_neighbours(frequent), _NEIGHBOURS), "word-neighbours")
+    model = fit(neighbours, frequent)
+    vocabulary = neighbours.mapInArrow(_classified(model), "word binary, n bigint, class int")
+
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")
     dealt = rows.withColumn("block", block).repartition(blocks, "block")
-    known = dealt.mapInArrow(_distinct_words, "block int, word binary").join(vocabulary, "word").select("block", "word", "n")
-    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block(model), _SCORES)
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+    known = dealt.mapInArrow(_distinct_words, "block int, word binary").join(vocabulary, "word").select("block", "word", "n", "class")
+    scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_score_block(model, neighbours.count()), _SCORES)
+    tokens = int(model.after.sum())
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
