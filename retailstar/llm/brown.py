@@ -192,12 +192,19 @@ def _count_neighbours(frequent: dict[bytes, int]):
     return run
 
 
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers packed in a binary column, and their bytes per row."""
+    if not len(column):
+        return np.empty(0, kind), np.empty(0, np.int64)
+    _, offsets, data = column.cast(pa.binary()).buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[at[0]:at[-1]].view(kind), np.diff(at)
+
+
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, unit before and count of every neighbour in a batch."""
-    before = batch.column(batch.schema.get_field_index("before"))
-    lengths = np.fromiter(map(len, before.to_pylist()), np.int64, len(before)) // 2
-    joined = [b"".join(batch.column(batch.schema.get_field_index(c)).to_pylist()) for c in ("before", "counts")]
-    return np.repeat(np.arange(len(before)), lengths), np.frombuffer(joined[0], np.int16).astype(np.int64), np.frombuffer(joined[1], np.int64)
+    before, size = _unpacked(batch.column(2), np.int16)
+    return np.repeat(np.arange(len(size)), size // 2), before, _unpacked(batch.column(3), np.int64)[0]
 
 
 def _merge_neighbours(frequent: dict[bytes, int]):
@@ -237,7 +244,7 @@ def _unit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pairs = np.zeros(UNITS * UNITS, np.int64)
     for batch in batches:
         row, before, n = _flat(batch)
-        np.add.at(pairs, before * UNITS + batch.column(1).to_numpy()[row], n)
+        np.add.at(pairs, before.astype(np.int64) * UNITS + batch.column(1).to_numpy()[row], n)
     yield from _cells(pairs)
 
 
@@ -255,19 +262,30 @@ class ClassModel:
     #: Training tokens of each class after each context, with the classes that ``fits`` gives.
     after: np.ndarray
 
-    def follows(self, batch: pa.RecordBatch) -> np.ndarray:
-        """How often each word of a batch follows each context."""
-        row, before, n = _flat(batch)
-        return np.bincount(row * CONTEXTS + self.context[before], n, batch.num_rows * CONTEXTS).reshape(-1, CONTEXTS)
+    def __post_init__(self) -> None:
+        if self.fits is not None:
+            self._by_ending = (ENDING_WEIGHT * self.habits @ self.fits).astype(np.float32)
+            # A word seen once has one of few unit and context pairs, so its class is looked up.
+            self._once = np.stack([(self._by_ending + fit).argmax(axis=1) for fit in self.fits.astype(np.float32)], axis=1)
 
-    def classes(self, batch: pa.RecordBatch, follows: np.ndarray) -> np.ndarray:
-        """The class that fits each word best; of equal ones the first."""
-        units = batch.column(1).to_numpy()
+    def classes(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The class that fits each word of a batch best, of equal ones the first;
+        and row, context before and count of the words' neighbours."""
+        row, before, n = _flat(batch)
+        units, context = batch.column(1).to_numpy(), self.context[before]
         if self.fits is None:
             # Words start with those of their unit's context, dealt into equal parts.
             parts = CLASSES // CONTEXTS
-            return self.context[units] * parts + np.fromiter(map(zlib.crc32, batch.column(0).to_pylist()), np.int64, len(units)) % parts
-        return ((follows + ENDING_WEIGHT * self.habits[units]) @ self.fits).argmax(axis=1)
+            own = self.context[units] * parts + np.fromiter(map(zlib.crc32, batch.column(0).to_pylist()), np.int64, len(units)) % parts
+            return own, row, context, n
+        own = np.empty(len(units), np.int64)
+        own[row] = self._once[units[row], context]
+        often = np.bincount(row, n, len(units)) > 1
+        place, picked = np.cumsum(often) - 1, often[row]
+        follows = np.bincount(place[row[picked]] * CONTEXTS + context[picked], n[picked], int(often.sum()) * CONTEXTS)
+        fit = follows.reshape(-1, CONTEXTS).astype(np.float32) @ self.fits.astype(np.float32)
+        own[often] = (fit + self._by_ending[units[often]]).argmax(axis=1)
+        return own, row, context, n
 
     def gained(self) -> float:
         """What classes after contexts add to the log10 probability of a training token."""
@@ -279,11 +297,11 @@ class ClassModel:
 
 def _moved(model: ClassModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after = np.zeros((CLASSES, CONTEXTS))
+        after = np.zeros(CONTEXTS * CLASSES)
         for batch in batches:
-            follows = model.follows(batch)
-            np.add.at(after, model.classes(batch, follows), follows)
-        yield from _cells(after.T)
+            own, row, context, n = model.classes(batch)
+            after += np.bincount(context * CLASSES + own[row], n, len(after))
+        yield from _cells(after)
 
     return run
 
@@ -310,8 +328,8 @@ def fit(neighbours: DataFrame, frequent: dict[bytes, int]) -> ClassModel:
 def _classified(model: ClassModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            follows = model.follows(batch)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(follows.sum(axis=1).astype(np.int64)), pa.array(model.classes(batch, follows).astype(np.int32))],
+            own, row, _, n = model.classes(batch)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.bincount(row, n, len(own)).astype(np.int64)), pa.array(own.astype(np.int32))],
                                              ["word", "n", "class"])
 
     return run
