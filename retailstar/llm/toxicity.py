@@ -109,9 +109,9 @@ def fit(docs: DataFrame, labels: DataFrame, held: Column, per_class: int = PER_C
     sample = labelled_sample(docs, labels, "toxic", held, per_class).persist()
     # A fifth of the sample is not learned from; it shows where to draw the line.
     tuning = F.crc32("text") % 5 == 0
+    pairs = (sample.where(~tuning).mapInArrow(_pairs, "before string, word string, toxic bigint, plain bigint")
+             .groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")).persist())
     try:
-        pairs = (sample.where(~tuning).mapInArrow(_pairs, "before string, word string, toxic bigint, plain bigint")
-                 .groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")).persist())
         seen = lambda c: F.count(F.when(F.col(c) > 0, 1))
         words = pairs.groupBy("word").agg(seen("toxic").alias("toxic"), seen("plain").alias("plain"))
         total = words.agg(*(F.sum(c).alias(c) for c in ("toxic", "plain")),
@@ -145,6 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, held: Column, per_class: int = PER_C
         ratios.cut = best_cut(known.ratio.to_numpy(), known.label.to_numpy() == 1, ratios.cut)
         return ratios
     finally:
+        pairs.unpersist()
         sample.unpersist()
 
 
