@@ -193,6 +193,11 @@ def cohort_retention(spark, source_dir):
     return analytics.cohort_retention(_star(spark, source_dir).fact_sales)
 
 
+def customer_base_movements(spark, source_dir):
+    """Customers who joined, came back or churned in each month."""
+    return analytics.customer_base_movements(_star(spark, source_dir).fact_sales)
+
+
 def new_vs_returning_sales(spark, source_dir):
     return analytics.new_vs_returning_sales(_star(spark, source_dir).fact_sales)
 
@@ -229,6 +234,11 @@ def price_segment_performance(spark, source_dir):
     return analytics.price_segment_performance(star.fact_sales, star.dim_products)
 
 
+def price_elasticity(spark, source_dir):
+    """How strongly each product's sales respond to its price."""
+    return analytics.price_elasticity(_star(spark, source_dir).fact_sales)
+
+
 def loss_making_products(spark, source_dir):
     return analytics.loss_making_products(_star(spark, source_dir).fact_sales)
 
@@ -393,6 +403,11 @@ def product_history(spark, source_dir):
     return catalog.replace_table(history.product_history(changes, warehouse.read(spark, "raw.products")), "analytics.product_history")
 
 
+def order_status_times(spark, source_dir):
+    """How orders move between statuses, and how long they stay in each."""
+    return history.order_status_times(_merged_history(spark, source_dir, "orders"))
+
+
 def rejected_feed_changes(spark, source_dir):
     """Every change that could not be applied to a raw table, with the reason. Its
     feed rows are kept in ``raw.<table>_unapplied``."""

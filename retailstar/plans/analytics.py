@@ -269,6 +269,38 @@ def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10000) -> Data
 
 # --- products ------------------------------------------------------------------
 
+def customer_base_movements(fact: DataFrame, days: int = 90) -> DataFrame:
+    """How the active customer base changes from month to month. A customer is
+    active until ``days`` days after their latest line.
+
+    Lines are first summed per customer and month. From one such month to the next,
+    a customer churns in the month in whose course the time runs out, and returns
+    in the next one with lines; if those are the same month, neither happened.
+    """
+    months = fact.where("order_date is not null").groupBy("customer_key", _month().alias("month")).agg(
+        F.max("order_date").alias("last"), F.sum("net_amount").alias("spend"))
+    by_time = Window.partitionBy("customer_key").orderBy("month")
+    months = (months.withColumn("out", F.trunc(F.date_add("last", days + 1), "month"))
+              .withColumn("out_before", F.lag("out").over(by_time)).withColumn("next", F.lead("month").over(by_time))
+              .withColumn("spent", F.sum("spend").over(by_time)))
+    came = F.when(F.col("out_before").isNull(), "joined").when(F.col("out_before") < F.col("month"), "returned")
+    left = F.when(F.col("next").isNull() | (F.col("next") > F.col("out")), "churned")
+    nothing = F.lit(0).cast("decimal(28,2)")
+    moves = months.select(F.explode(F.array(F.struct("month", came.alias("move"), nothing.alias("spent")),
+                                            F.struct(F.col("out").alias("month"), left.alias("move"), to_money(F.col("spent"), 28).alias("spent"))))
+                          .alias("m")).select("m.*")
+    counts = moves.groupBy("month").agg(*[F.count(F.when(F.col("move") == m, 1)).alias(m) for m in ("joined", "returned", "churned")],
+                                        F.sum(F.when(F.col("move") == "churned", F.col("spent"))).alias("churned_spend"))
+    span = fact.agg(F.trunc(F.min("order_date"), "month").alias("first"), F.trunc(F.max("order_date"), "month").alias("last"))
+    calendar = span.where("first is not null").select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    # One row per calendar month from here on.
+    change = F.col("joined") + F.col("returned") - F.col("churned")
+    active = calendar.join(counts, "month", "left").fillna(0, ["joined", "returned", "churned"]).withColumn(
+        "active_end", F.sum(change).over(Window.orderBy("month")))
+    return active.select("month", (F.col("active_end") - change).alias("active_start"), "joined", "returned", "churned", "active_end",
+                         F.coalesce(to_money(F.col("churned_spend"), 28), nothing).alias("churned_spend"))
+
+
 def category_monthly_sales(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     joined = fact.join(dim_products.select("product_key", "category_id", F.col("category_name").alias("_cat")),
                        "product_key")
@@ -304,6 +336,32 @@ def price_segment_performance(fact: DataFrame, dim_products: DataFrame) -> DataF
                     (F.col("_disc") / F.col("lines")).alias("discounted_share"))
 
 
+def price_elasticity(fact: DataFrame, least_weeks: int = 3) -> DataFrame:
+    """How strongly a product's weekly units respond to the price paid: the slope
+    of ln(units) on ln(price) and its standard error, for products with at least
+    ``least_weeks`` weeks of sales and two prices.
+
+    Deviations from the means and residuals are taken row by row, as differences of
+    sums of squares would lose the small ones. All windows share one shuffle.
+    """
+    weeks = (fact.where("quantity > 0 and net_amount is not null and order_date is not null")
+             .groupBy("product_id", F.trunc("order_date", "week").alias("week"))
+             .agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("net")))
+    weeks = weeks.withColumn("price", div_round(F.col("net"), F.col("units"))).where("price > 0")
+    product = Window.partitionBy("product_id")
+    x, y = F.log(F.col("price").cast("double")), F.log(F.col("units").cast("double"))
+    apart = (weeks.withColumn("prices", F.max("price").over(product) - F.min("price").over(product)).where("prices > 0")
+             .select("product_id", (x - F.avg(x).over(product)).alias("x"), (y - F.avg(y).over(product)).alias("y")))
+    apart = apart.withColumn("slope", F.sum(F.col("x") * F.col("y")).over(product) / F.sum(F.col("x") * F.col("x")).over(product))
+    residual = F.col("y") - F.col("slope") * F.col("x")
+    fitted = apart.groupBy("product_id").agg(F.count(F.lit(1)).alias("weeks"), F.first("slope").alias("slope"),
+                                             F.sum(residual * residual).alias("unexplained"), F.sum(F.col("x") * F.col("x")).alias("spread"))
+    error = F.sqrt(F.col("unexplained") / (F.col("weeks") - 2) / F.col("spread"))
+    # Adding 0.0 turns a negative zero into zero.
+    return fitted.where(F.col("weeks") >= least_weeks).select(
+        "product_id", "weeks", (F.round("slope", 2) + F.lit(0.0)).alias("elasticity"), (F.round(error, 2) + F.lit(0.0)).alias("std_error"))
+
+
 def loss_making_products(fact: DataFrame) -> DataFrame:
     loss = F.col("net_profit_amount") < 0
     g = fact.groupBy("product_id").agg(
