@@ -21,7 +21,7 @@ from retailstar.plans.star import build_dim_products, build_star, RAW_ORDER
 from retailstar.schemas import FEED_NAMES, SOURCE_NAMES
 from retailstar.scratch import new_folder, written
 from retailstar.sources.feeds import feed_path, read_feed
-from retailstar.streaming import jobs as streaming_jobs
+from retailstar.streaming import daily_totals, jobs as streaming_jobs
 from retailstar.sources.raw import read_and_load, read_source
 
 SNAPSHOT_AS_OF = dt.date(2026, 7, 1)
@@ -476,11 +476,14 @@ def streaming_new_orders_per_day(spark, source_dir, now=SNAPSHOT_NOW, root=None)
 
 
 def live_daily_sales(spark, source_dir, now=SNAPSHOT_NOW, root=None):
+    """Daily sales after streaming all changes of orders and order lines."""
     root = root or _run_root(spark, "live_daily_sales")
-    streaming_jobs.log_feeds(spark, _feed_paths(source_dir, ["orders", "order_items"]), root,
-                             trigger={"availableNow": True})
-    return streaming_jobs.live_daily_sales(spark, root, _load(spark, source_dir, "orders", now),
-                                           _load(spark, source_dir, "order_items", now))
+    tables = ["orders", "order_items"]
+    for table in tables:
+        if not warehouse.holds_delivery(spark, source_dir, table):
+            warehouse.store_raw(spark, source_dir, table, now)
+    streaming_jobs.run_live_daily_sales(spark, _feed_paths(source_dir, tables), root, trigger={"availableNow": True})
+    return daily_totals.daily_sales(spark)
 
 
 # --- learned analytics ---------------------------------------------------------

@@ -147,7 +147,7 @@ def ensure_star(spark: SparkSession, source_dir: str, as_of: dt.date | None, now
 
 # --- merging changes -------------------------------------------------------------
 
-def _buckets(ids: DataFrame, width: int) -> list[int]:
+def buckets_of(ids: DataFrame, width: int) -> list[int]:
     """The buckets that ``ids`` (column ``id``) lie in; never more than a table has, plus new ones."""
     return [r[0] for r in ids.select(F.expr(f"id div {width}")).distinct().collect()]
 
@@ -169,7 +169,7 @@ def merge_feed(spark: SparkSession, table: str, feed: DataFrame, refresh: str) -
     about = catalog.properties(spark, name)
     width = int(about["width"])
     delivered = written(check_feed(feed, table), "feed")
-    buckets = _buckets(delivered, width)
+    buckets = buckets_of(delivered, width)
     if not buckets:
         return None
     ids = delivered.select("id").distinct()
@@ -206,7 +206,7 @@ def merge_rows(spark: SparkSession, name: str, rows: DataFrame, touched: DataFra
     surrogate keys. An id keeps the key it was ever given; others get keys above
     all issued ones. Returns the ids that entered or left the table."""
     table, about = KEYED[name], catalog.properties(spark, name)
-    buckets = _buckets(touched, int(about["width"]))
+    buckets = buckets_of(touched, int(about["width"]))
     current = catalog.stored(spark, name, buckets)
     ids = touched.select(F.col("id").alias(table.id)).distinct()
     before = current.join(ids, table.id, "left_semi")
