@@ -1,14 +1,16 @@
 """Toxic documents by two class-conditional Kneser-Ney models.
 
-One bigram model is learned from toxic documents and one from ordinary ones.
-As Kneser-Ney smoothing asks, a word counts by the number of different words
-it follows, so copies of a document add nothing. Both models back off to the
-same shared counts, the more so the rarer a word or pair is; a rare word is
-then about as likely under either model and tells nothing.
-
-A document is judged by its length-normalised log-likelihood ratio, the mean
-over its words, plus the ratio of its most telling word, since a few toxic words
-in a long text hardly move the mean.
+One model is learned from toxic documents and one from ordinary ones. Each knows
+word pairs, words and the beginnings of words. A discount is taken from every
+count, and what it frees goes to expressions in proportion to the next shorter one
+(pair, word, beginning) and to counts that both models share. A pair is counted by
+its documents, a word by the different words it follows, so copies of a document
+add little. An expression that no class has more often than the discount tells as
+much as the next shorter one; that lets rare forms of a toxic word count.
+
+A document is judged by its length-normalised log-likelihood ratio, the mean over
+its words, plus the mean of its two most telling words, since a few toxic words in
+a long text hardly move the first.
 """
 
 from __future__ import annotations
@@ -26,15 +28,15 @@ from retailstar.llm.text import id_and_text, labelled_sample
 
 #: Most labelled documents of each class that the models are fitted on.
 PER_CLASS = 3000
-DISCOUNT = 0.75
-#: A word with this many different predecessors relies half on its class, half on the shared counts.
-TRUST = 20
-#: The same for a pair, by the number of documents that have it.
-PAIR_TRUST = 20
+#: Taken from each count. One or two toxic documents more prove little in a sample with few of them.
+DISCOUNT = 3
+#: Code points of a word's beginning.
+BEGINNING = 5
 #: A document is toxic if its score reaches this.
 TOXIC = 0.7
 #: How fast the score changes with the ratio.
 SLOPE = 4.0
+CLASSES = ("toxic", "plain")
 _STRIP = " .,!?;:|*&%$#\"'()[]{}<>-_=+/\\~^`"
 
 
@@ -47,32 +49,27 @@ def pair_hash(before: str, word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), xxhash.xxh64_intdigest(before.encode("utf-8", "replace"), 42))
 
 
-def _class_ratio(toxic: np.ndarray, plain: np.ndarray, shared: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Log ratio of the smoothed probabilities under the two classes. ``toxic``
-    and ``plain`` are discounted shares, ``shared`` the backoff for both."""
-    return np.log(trust * toxic + (1 - trust) * shared) - np.log(trust * plain + (1 - trust) * shared)
-
-
 @dataclass
 class Ratios:
     """What the two models say of each word and of each pair, as log ratios, and
     how a document's ratio becomes a score. Pairs are kept as sorted hashes."""
 
+    beginnings: dict[str, float] = field(default_factory=dict)
     words: dict[str, float] = field(default_factory=dict)
     pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     of_pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
-    cut: float = 1.5
+    cut: float = 3.0
 
     def ratio(self, text: str) -> float:
         words = words_of(text)
         if not words:
             return 0.0
-        seen = np.array([self.words.get(w, 0.0) for w in words])
+        seen = np.array([self.words[w] if w in self.words else self.beginnings.get(w[:BEGINNING], 0.0) for w in words])
         if len(self.pairs) and len(words) > 1:
             keys = np.array([pair_hash(v, w) for v, w in zip(words, words[1:])], np.uint64).view(np.int64)
             at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
             seen[1:] = np.where(self.pairs[at] == keys, self.of_pairs[at], seen[1:])
-        return float(seen.mean() + seen.max())
+        return float(seen.mean() + np.sort(seen)[-2:].mean())
 
     def score(self, text: str) -> float:
         """From 0 to 1; :data:`TOXIC` at a ratio of ``cut``."""
@@ -102,6 +99,29 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["before", "word", "toxic", "plain"])
 
 
+def _smoothed(counts: DataFrame, shorter: DataFrame | None = None, key: str = "") -> DataFrame | None:
+    """Add ``p_toxic`` and ``p_plain``, the expressions' probabilities in each class.
+    ``counts`` has their counts ``toxic`` and ``plain``, ``shorter`` the probabilities
+    of the next shorter expressions, found by ``key``. None if a class has no counts."""
+    all_of = counts.agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"free_{c}") for c in CLASSES)).first()
+    if not all_of["toxic"] or not all_of["plain"]:
+        return None
+    both = F.col("toxic") + F.col("plain")
+    if shorter is None:
+        share = {c: both / (all_of["toxic"] + all_of["plain"]) for c in CLASSES}
+    else:
+        within = counts.groupBy(key).agg(F.sum(both).alias("within"))
+        counts = counts.join(within, key).join(shorter.select(key, *(F.col(f"p_{c}").alias(f"shorter_{c}") for c in CLASSES)), key)
+        share = {c: F.col(f"shorter_{c}") * both / F.col("within") for c in CLASSES}
+    return counts.withColumns({f"p_{c}": (F.greatest(F.col(c) - DISCOUNT, F.lit(0)) + all_of[f"free_{c}"] * share[c]) / all_of[c] for c in CLASSES})
+
+
+def _telling(smoothed: DataFrame, expression: Column) -> pa.Table:
+    """``expression`` and ``ratio`` of those that a class has more often than the discount."""
+    return smoothed.where(F.greatest(*CLASSES) > DISCOUNT).select(
+        expression.alias("expression"), F.log(F.col("p_toxic") / F.col("p_plain")).cast("float").alias("ratio")).toArrow()
+
+
 def fit(docs: DataFrame, labels: DataFrame, held: Column, per_class: int = PER_CLASS) -> Ratios:
     """Learn from at most ``per_class`` labelled documents of each class that
     are not ``held`` out. Without documents of both classes every text gets the
@@ -112,27 +132,16 @@ def fit(docs: DataFrame, labels: DataFrame, held: Column, per_class: int = PER_C
     pairs = (sample.where(~tuning).mapInArrow(_pairs, "before string, word string, toxic bigint, plain bigint")
              .groupBy("before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")).persist())
     try:
-        seen = lambda c: F.count(F.when(F.col(c) > 0, 1))
-        words = pairs.groupBy("word").agg(seen("toxic").alias("toxic"), seen("plain").alias("plain"))
-        total = words.agg(*(F.sum(c).alias(c) for c in ("toxic", "plain")),
-                          *(seen(c).alias("kinds_" + c) for c in ("toxic", "plain"))).first()
-        if not total["toxic"] or not total["plain"]:
+        words = pairs.groupBy("word").agg(*(F.count(F.when(F.col(c) > 0, 1)).alias(c) for c in CLASSES))
+        words = words.withColumn("beginning", F.left("word", F.lit(BEGINNING)))
+        beginnings = _smoothed(words.groupBy("beginning").agg(*(F.sum(c).alias(c) for c in CLASSES)))
+        if beginnings is None:
             return Ratios()
-        size = F.col("toxic") + F.col("plain")
-        top = words.toArrow().to_pandas()
-        both = (top.toxic + top.plain).to_numpy(float)
-        shared = both / (total["toxic"] + total["plain"])
-        share = {c: (np.maximum(top[c] - DISCOUNT, 0) + DISCOUNT * total["kinds_" + c] * shared).to_numpy() / total[c] for c in ("toxic", "plain")}
-        ratios = Ratios(dict(zip(top.word, _class_ratio(share["toxic"], share["plain"], shared, both / (both + TRUST)).tolist())))
-
-        # A pair keeps its word's ratio as far as it is rare, and its own beyond that.
-        context = pairs.groupBy("before").agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
-        own = F.log((F.col("toxic") + 1) / (F.col("all_toxic") + TRUST)) - F.log((F.col("plain") + 1) / (F.col("all_plain") + TRUST))
-        many = pairs.where("before <> ''").join(context, "before").select(
-            F.xxhash64("before", "word").alias("pair"), "word", own.alias("own"), (size / (size + PAIR_TRUST)).alias("trust"))
-        backoff = docs.sparkSession.createDataFrame(pa.table({"word": pa.array(top.word, pa.string()), "backoff": pa.array([ratios.words[w] for w in top.word], pa.float64())}))
-        many = many.join(backoff, "word").select("pair", (F.col("trust") * F.col("own") + (1 - F.col("trust")) * F.col("backoff")).cast("float").alias("ratio")).sort("pair").toArrow()
-        ratios.pairs, ratios.of_pairs = many.column("pair").to_numpy(), many.column("ratio").to_numpy()
+        smooth_words = _smoothed(words, beginnings, "beginning")
+        known = [dict(zip(t["expression"].to_pylist(), t["ratio"].to_pylist())) for t in (
+            _telling(beginnings, F.col("beginning")), _telling(smooth_words, F.col("word")))]
+        of_pairs = _telling(_smoothed(pairs, smooth_words, "word"), F.xxhash64("before", "word")).sort_by("expression")
+        ratios = Ratios(*known, of_pairs["expression"].to_numpy(), of_pairs["ratio"].to_numpy())
 
         sent = docs.sparkSession.sparkContext.broadcast(ratios)
 
