@@ -1,12 +1,15 @@
-"""What has to stay cheap on large tables: rows are not shuffled without need."""
+"""What has to stay cheap on large tables: rows are not shuffled without need,
+and the sales that a model learns from are computed once."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailstar import catalog
+from retailstar.plans import models
 from retailstar.sources.raw import load_raw
 
 
@@ -33,3 +36,20 @@ def test_columns_that_follow_from_others_are_added_after_the_shuffle(spark):
         "id", "bucket", "added_in", F.spark_partition_id().alias("now_in")).collect()
     assert len(got) == 1000
     assert all(r.bucket == r.id // 100 and r.added_in == r.now_in for r in got)
+
+
+@pytest.mark.parametrize("learn", [models.product_demand_forecast])
+def test_models_compute_the_sales_once(spark, learn):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(quantity):
+        read.add(1)
+        return quantity
+
+    n = F.col("id")
+    fact = spark.range(0, 600, 1, 2).select(
+        (n % 40).alias("customer_key"), n.alias("order_id"), (n % 7).alias("product_id"), counted(n % 5 + 1).alias("quantity"),
+        F.date_sub(F.lit(dt.date(2026, 6, 30)), (n % 40 * 5 + n % 11).cast("int")).alias("order_date"), (n % 90).cast("decimal(18,2)").alias("net_amount"))
+    assert learn(fact).count()
+    assert read.value == 600
