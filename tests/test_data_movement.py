@@ -38,7 +38,7 @@ def test_columns_that_follow_from_others_are_added_after_the_shuffle(spark):
     assert all(r.bucket == r.id // 100 and r.added_in == r.now_in for r in got)
 
 
-@pytest.mark.parametrize("learn", [models.product_demand_forecast])
+@pytest.mark.parametrize("learn", [models.product_demand_forecast, lambda fact: models.churn_propensity(fact, dt.date(2026, 7, 1))])
 def test_models_compute_the_sales_once(spark, learn):
     read = spark.sparkContext.accumulator(0)
 
