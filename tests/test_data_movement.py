@@ -53,3 +53,18 @@ def test_models_compute_the_sales_once(spark, learn):
         F.date_sub(F.lit(dt.date(2026, 6, 30)), (n % 40 * 5 + n % 11).cast("int")).alias("order_date"), (n % 90).cast("decimal(18,2)").alias("net_amount"))
     assert learn(fact).count()
     assert read.value == 600
+
+
+def test_segments_compute_the_customers_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(orders):
+        read.add(1)
+        return orders
+
+    n, counted = F.col("id"), F.udf(count, "long").asNondeterministic()  # so that a filter does not call it a second time
+    customers = spark.range(0, 200, 1, 2).select(
+        n.alias("customer_id"), F.date_sub(F.lit(dt.date(2026, 6, 30)), (n * 7 % 90).cast("int")).alias("last_order_date"),
+        counted(n % 13 + 1).alias("orders"), (n * 31 % 997).cast("decimal(18,2)").alias("net_total"))
+    assert models.customer_segments(customers, dt.date(2026, 7, 1)).count() == 200
+    assert read.value == 200
