@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from retailstar import catalog
+from retailstar import catalog, jobs, warehouse
 from retailstar.plans import models
 from retailstar.sources.raw import load_raw
 
@@ -68,3 +68,20 @@ def test_segments_compute_the_customers_once(spark):
         counted(n % 13 + 1).alias("orders"), (n * 31 % 997).cast("decimal(18,2)").alias("net_total"))
     assert models.customer_segments(customers, dt.date(2026, 7, 1)).count() == 200
     assert read.value == 200
+
+
+@pytest.mark.parametrize("job, sources", [
+    (jobs.refreshed_category_names, {"category", "products"})])
+def test_a_dimension_is_stored_without_the_sales(spark, sf001_dir, monkeypatch, job, sources):
+    """Into a warehouse without a fact; once there is one, all are replaced together."""
+    stored = []
+    store_raw = warehouse.store_raw
+    monkeypatch.setattr(warehouse, "store_raw", lambda spark, source_dir, table, now: stored.append(table) or store_raw(spark, source_dir, table, now))
+    for name in warehouse.KEYED:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    rows = job(spark, sf001_dir).count()
+    assert rows and set(stored) == sources
+    assert not spark.catalog.tableExists("analytics.fact_sales")
+    fact = jobs.fact_sales(spark, sf001_dir)
+    assert fact.join(jobs.dim_products(spark, sf001_dir), ["product_key", "product_id"], "left_anti").isEmpty()
+    assert warehouse.holds_star(spark, sf001_dir, jobs.SNAPSHOT_AS_OF, refreshed=False)
