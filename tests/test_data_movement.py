@@ -72,7 +72,7 @@ def test_segments_compute_the_customers_once(spark):
 
 @pytest.mark.parametrize("job, sources", [
     (jobs.dim_products, {"category", "products"}), (jobs.refreshed_category_names, {"category", "products"}),
-    (jobs.dim_customers, {"customers"})])
+    (jobs.dim_customers, {"customers"}), (jobs.refreshed_dim_customers, {"customers"})])
 def test_a_dimension_is_stored_without_the_sales(spark, sf001_dir, monkeypatch, job, sources):
     """Into a warehouse without a fact; once there is one, all are replaced together."""
     stored = []
