@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar import catalog, jobs, warehouse
+from retailstar.operators.changes import resolve_changes
 from retailstar.plans import models
 from retailstar.sources.raw import load_raw
 
@@ -86,3 +87,33 @@ def test_a_dimension_is_stored_without_the_sales(spark, sf001_dir, monkeypatch,
     fact = jobs.fact_sales(spark, sf001_dir)
     assert fact.join(jobs.dim_products(spark, sf001_dir), ["product_key", "product_id"], "left_anti").isEmpty()
     assert warehouse.holds_star(spark, sf001_dir, jobs.SNAPSHOT_AS_OF, refreshed=False)
+
+
+def test_changes_are_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    n = F.col("id")
+    changes = spark.range(0, 300, 1, 2).select(
+        (n % 100).alias("id"), n.alias("change_seq"), F.when(n < 100, "DELETE").otherwise("INSERT").alias("kind"),
+        F.struct(counted(n.cast("string")).alias("category_name")).alias("img"), F.lit(True).alias("valid"))
+    found = resolve_changes(changes).select("id", "first_insert.*").collect()
+    assert sorted((r.id, r.change_seq, r.img.category_name) for r in found) == [(i, i + 100, str(i + 100)) for i in range(100)]
+    assert read.value == 300
+
+
+def test_merging_replaces_exactly_the_touched_rows(spark):
+    """Rows are replaced, added and removed; other buckets stay."""
+    name = "analytics.merged_in_test"
+    rows = spark.range(0, 1000).select("id", F.lit("old").alias("value"))
+    catalog.create_layers(spark)
+    catalog.store_in_buckets(rows, name, "id", 100)
+    touched = spark.range(200, 1050, 10)
+    catalog.merge_buckets(touched.where("id % 20 = 0").select("id", F.lit("new").alias("value")), touched, name, "id", list(range(2, 11)))
+    got = [(r.id, r.value, r.bucket) for r in spark.table(name).orderBy("id").collect()]
+    value = {i: "old" for i in range(1000) if i < 200 or i % 10} | {i: "new" for i in range(200, 1050, 20)}
+    assert got == [(i, value[i], i // 100) for i in sorted(value)]
