@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retailstar import catalog, jobs, warehouse
 from retailstar.operators.changes import resolve_changes
 from retailstar.plans import models
+from retailstar.sources.feeds import read_feed
 from retailstar.sources.raw import load_raw
 
 
@@ -117,3 +118,13 @@ def test_merging_replaces_exactly_the_touched_rows(spark):
     got = [(r.id, r.value, r.bucket) for r in spark.table(name).orderBy("id").collect()]
     value = {i: "old" for i in range(1000) if i < 200 or i % 10} | {i: "new" for i in range(200, 1050, 20)}
     assert got == [(i, value[i], i // 100) for i in sorted(value)]
+
+
+def test_a_merge_joins_no_stored_table_to_replace_it(spark, sf001_dir, monkeypatch):
+    """A join would shuffle the whole table once more as soon as the changed ids are many."""
+    plans = []
+    write = catalog._write_buckets
+    warehouse.store_raw(spark, sf001_dir, "products", jobs.SNAPSHOT_NOW)
+    monkeypatch.setattr(catalog, "_write_buckets", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, path))
+    warehouse.merge_feed(spark, "products", read_feed(spark, sf001_dir, "products"), "test")
+    assert len(plans) == 1 and "Join" not in plans[0]
