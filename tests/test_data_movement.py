@@ -120,6 +120,28 @@ def test_merging_replaces_exactly_the_touched_rows(spark):
     assert got == [(i, value[i], i // 100) for i in sorted(value)]
 
 
+def test_a_merge_into_many_buckets_moves_only_new_rows(spark, monkeypatch):
+    """Old rows stay in the tasks that read them until their bucket has many files."""
+    name = "analytics.merged_beside_in_test"
+    monkeypatch.setattr(catalog, "IDS_AT_ONCE", 25)
+    monkeypatch.setattr(catalog, "MOST_FILES", 3)
+    plans = []
+    write = catalog._write_buckets
+    catalog.create_layers(spark)
+    catalog.store_in_buckets(spark.range(0, 2000).select("id", F.lit("old").alias("value")), name, "id", 100)
+    monkeypatch.setattr(catalog, "_write_buckets", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, path))
+    value = {i: "old" for i in range(2000)}
+    for turn, moves in enumerate([False, False, True]):
+        plans.clear()
+        touched = spark.range(turn, 2050, 10)
+        catalog.merge_buckets(touched.where("id % 20 < 10").select("id", F.lit(f"new {turn}").alias("value")), touched, name, "id", list(range(21)))
+        value = {i: v for i, v in value.items() if i % 10 != turn} | {i: f"new {turn}" for i in range(turn, 2050, 20)}
+        assert [(r.id, r.value, r.bucket) for r in spark.table(name).orderBy("id").collect()] == [(i, value[i], i // 100) for i in sorted(value)]
+        readers = [p for p in plans if "merged_beside_in_test" in p]
+        assert readers and any("rangepartitioning" in p for p in readers) == moves
+        assert moves or len(readers) > 5 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in readers)
+
+
 def test_a_merge_joins_no_stored_table_to_replace_it(spark, sf001_dir, monkeypatch):
     """A join would shuffle the whole table once more as soon as the changed ids are many."""
     plans = []
