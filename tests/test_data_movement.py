@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar import catalog, jobs, warehouse
+from retailstar.operators import keys
 from retailstar.operators.changes import resolve_changes
-from retailstar.plans import models
+from retailstar.plans import models, star
+from retailstar.scratch import written
 from retailstar.sources.feeds import read_feed
 from retailstar.sources.raw import load_raw
 
@@ -150,3 +152,26 @@ def test_a_merge_joins_no_stored_table_to_replace_it(spark, sf001_dir, monkeypat
     monkeypatch.setattr(catalog, "_write_buckets", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(df, path))
     warehouse.merge_feed(spark, "products", read_feed(spark, sf001_dir, "products"), "test")
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_lines_and_their_orders_are_joined_and_numbered_by_one_shuffle(spark, monkeypatch):
+    """Ids may repeat or be missing; an order then counts as often as it is there."""
+    steps = []
+    monkeypatch.setattr(keys, "materialize", lambda df: steps.append(df) or written(df, "rows"))
+    orders = spark.createDataFrame([(5, 1), (3, 1), (9, 2), (9, 2), (4, 7), (None, 1)], "id long, customer_id long").select(
+        "*", F.lit(dt.date(2026, 6, 1)).alias("order_date"), F.lit("Shipped").alias("order_status"))
+    items = spark.createDataFrame([(10, 5, 1), (11, 3, 1), (12, 9, 2), (13, 3, 2), (14, 4, 1), (15, None, 1), (16, 3, 8), (17, 6, 1)],
+                                  "id long, order_id long, product_id long").select(
+        "*", F.lit(1).alias("quantity"), F.lit(2).alias("unit_price"), F.lit(0).alias("discounts"))
+    customers = spark.createDataFrame([(1, 1, "A"), (2, 2, "B")], "customer_id long, customer_key long, customer_name string")
+    products = spark.createDataFrame([(1, 1, "P", 1), (2, 2, "Q", 1)], "product_id long, product_key long, product_name string, cost_price long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = star.numbered_lines(orders, items, customers, products).orderBy("sales_key").collect()
+        plan = steps[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [(r.sales_key, r.order_id, r.order_items_id, r.customer_name, r.product_name) for r in got] == [
+        (1, 3, 11, "A", "P"), (2, 3, 13, "A", "Q"), (3, 5, 10, "A", "P"), (4, 9, 12, "B", "Q"), (5, 9, 12, "B", "Q")]
+    assert "rangepartitioning(order_id" in plan and "hashpartitioning(order_id" not in plan
