@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -31,6 +32,16 @@ def test_pairs_with_one_very_large_order(spark, monkeypatch):
     assert baskets.product_pairs(fact.limit(0)).count() == 0
 
 
+def test_pairs_are_counted_where_the_lists_of_a_product_meet(spark):
+    """Each pair of each basket would otherwise be shuffled by its two products."""
+    rows = spark.range(0, 3000, 1, 3).select((F.col("id") % 100).alias("basket"), F.expr("id div 100").alias("product"))
+    pairs = baskets.pair_counts(rows)
+    assert {tuple(r) for r in pairs.collect()} == {(a, b, 100, 100, 100) for a, b in combinations(range(30), 2)}
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(place" in plan
+    assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#\d+L?, \d+\), ENSURE_REQUIREMENTS", plan)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_recommendations_foresee_the_last_order(spark, scale):
     """They hit nearly as often, at least, as offering everyone the products with the most buyers."""
